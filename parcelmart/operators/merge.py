@@ -95,3 +95,49 @@ def delete_orders_cascade(orders: DataFrame, order_items: DataFrame, delivery_hi
         "order_items": order_items.join(ids, "order_id", "left_anti"),
         "delivery_history": delivery_history.join(ids, "order_id", "left_anti"),
     }
+
+
+def replay_daily_batches(target: DataFrame, raw: DataFrame,
+                         load_ts: datetime = schemas.DEFAULT_RUN_TS) -> DataFrame:
+    """The orders table after merging the extract one creation day at a time, oldest
+    first, with rows lacking a creation time as one last batch.
+
+    Sequential ``upsert_order_status`` merges fold per order: an order's
+    non-status columns come from the target, else from the first day's batch
+    holding it; its status times come from the last day's batch holding it,
+    else from the target. Each day's batch picks the order's row by the
+    extract rules. The fold is evaluated for all days in one pass: one
+    aggregate per (order, day), then one per order; no per-day rewrite of the
+    whole table, and no task ever holds more than one order's rows."""
+    from parcelmart.operators.normalize import latest_order_rows, order_candidates
+
+    # Day rank: the creation date as days since the epoch, NULL dates after every real day.
+    day_rank = F.coalesce(F.unix_date(F.to_date("created_at")), F.lit(2**31 - 1))
+    daily = latest_order_rows(order_candidates(raw.withColumn("_day", day_rank)), ["order_id", "_day"])
+    others = [c for c in schemas.ORDERS_OUTPUT_COLUMNS[1:-1] if c not in schemas.STATUS_COLUMNS]
+    folded = daily.groupBy("order_id").agg(
+        F.min(F.struct("_day", *others)).alias("first"),
+        F.max(F.struct("_day", *schemas.STATUS_COLUMNS)).alias("last"))
+    batch = folded.select(
+        "order_id",
+        *[(F.col(f"last.{c}") if c in schemas.STATUS_COLUMNS else F.col(f"first.{c}")).alias(c)
+          for c in schemas.ORDERS_OUTPUT_COLUMNS[1:-1]])
+    return upsert_order_status(target, batch, load_ts)
+
+
+def replay_daily_batches_sequential(target: DataFrame, raw: DataFrame,
+                                    load_ts: datetime = schemas.DEFAULT_RUN_TS) -> DataFrame:
+    """The same replay done literally: one merge per creation day, oldest first.
+
+    Each step is checkpointed to cut the lineage. It rewrites the whole table
+    once per day, so it is meant for checking ``replay_daily_batches`` on
+    small inputs, not for production volumes."""
+    from parcelmart.operators.normalize import extract_orders
+
+    day = F.to_date("created_at")
+    days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy(F.col("d").asc_nulls_last()).collect()]
+    current = target
+    for d in days:
+        batch_rows = raw.where(day.isNull()) if d is None else raw.where(day == F.lit(d))
+        current = upsert_order_status(current, extract_orders(batch_rows, load_ts), load_ts).checkpoint()
+    return current

@@ -60,12 +60,10 @@ _ORDER_TIEBREAK = [
 ]
 
 
-def extract_orders(raw: DataFrame, load_ts: datetime = schemas.DEFAULT_RUN_TS) -> DataFrame:
-    """One row per order, taken whole from its latest row.
-
-    Needs order, user and store ids. Payment type is canonicalised and a NULL
-    discount or delivery cost becomes 0; everything else is kept byte-exact."""
-    rows = (raw.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull()
+def order_candidates(raw: DataFrame) -> DataFrame:
+    """Extract rows that can become orders (order, user and store ids present), with the
+    payment type canonicalised and a NULL discount or delivery cost turned into 0."""
+    return (raw.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull()
                       & F.col("store_id").isNotNull())
             .select(
                 "order_id", "user_id", "store_id", "address_text", "created_at", "paid_at",
@@ -74,14 +72,26 @@ def extract_orders(raw: DataFrame, load_ts: datetime = schemas.DEFAULT_RUN_TS) -
                 F.coalesce("order_discount", F.lit(0).cast("decimal(5,2)")).alias("order_discount"),
                 "order_cancellation_reason",
                 F.coalesce("delivery_cost", F.lit(0).cast("decimal(10,2)")).alias("delivery_cost"),
+                *[c for c in raw.columns if c.startswith("_")],
             ))
-    best = rows.groupBy("order_id").agg(
+
+
+def latest_order_rows(candidates: DataFrame, group_keys: list[str]) -> DataFrame:
+    """One order row per group: the latest ``created_at`` (NULL last), ties broken by the
+    other output columns in output order, each descending with NULLs last."""
+    best = candidates.groupBy(*group_keys).agg(
         F.max(F.struct("created_at", *_ORDER_TIEBREAK)).alias("_best"))
-    return best.select(
-        "order_id",
-        *[F.col(f"_best.{c}").alias(c) for c in schemas.ORDERS_OUTPUT_COLUMNS[1:-1]],
-        ts_literal(load_ts).alias("created_at_meta"),
-    )
+    return best.select(*group_keys,
+                       *[F.col(f"_best.{c}").alias(c) for c in schemas.ORDERS_OUTPUT_COLUMNS[1:-1]])
+
+
+def extract_orders(raw: DataFrame, load_ts: datetime = schemas.DEFAULT_RUN_TS) -> DataFrame:
+    """One row per order, taken whole from its latest row.
+
+    Needs order, user and store ids. Payment type is canonicalised and a NULL
+    discount or delivery cost becomes 0; everything else is kept byte-exact."""
+    rows = latest_order_rows(order_candidates(raw), ["order_id"])
+    return rows.select(*schemas.ORDERS_OUTPUT_COLUMNS[:-1], ts_literal(load_ts).alias("created_at_meta"))
 
 
 def extract_order_items(raw: DataFrame) -> DataFrame:

@@ -152,3 +152,30 @@ def register_table(spark: SparkSession, qualified_name: str, path: str,
     if comment:
         escaped = comment.replace("'", "\\'")
         spark.sql(f"COMMENT ON TABLE {quoted} IS '{escaped}'")
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
+    """A short, stable name for the current contents of some input paths.
+
+    Built from each data file's path, length and modification time, so a
+    rerun over unchanged inputs maps to the same table versions."""
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in paths:
+        fs = _FS(spark, path)
+        statuses = fs.fs.globStatus(fs.p(path)) or []
+        files = []
+        for st in statuses:
+            if st.isDirectory():
+                it = fs.fs.listFiles(st.getPath(), True)
+                while it.hasNext():
+                    f = it.next()
+                    files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+            else:
+                files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        for item in sorted(files):
+            digest.update(repr(item).encode())
+    for e in extra:
+        digest.update(e.encode())
+    return digest.hexdigest()[:16]
