@@ -45,7 +45,12 @@ def conform_raw(df: DataFrame, schema: T.StructType = schemas.RAW_SCHEMA) -> Dat
 
 
 def read_extract(spark: SparkSession, folder: str, name: str = "deliveries_raw") -> DataFrame:
-    """The named extract of a folder, read with the fixed schema and conformed."""
+    """The named extract of a folder, read with the fixed schema, values unchanged."""
+    return read_raw(spark, table_path(folder, name))
+
+
+def read_staged_extract(spark: SparkSession, folder: str, name: str = "deliveries_raw") -> DataFrame:
+    """The named extract read with the fixed schema and conformed for staging."""
     return conform_raw(read_raw(spark, table_path(folder, name)))
 
 
