@@ -178,4 +178,24 @@ def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
             digest.update(repr(item).encode())
     for e in extra:
         digest.update(e.encode())
+    digest.update(_code_digest().encode())
     return digest.hexdigest()[:16]
+
+
+_CODE_DIGEST: list[str] = []
+
+
+def _code_digest() -> str:
+    """Digest of this library's own source, so a new release never reuses tables an
+    older one wrote under the same inputs."""
+    if not _CODE_DIGEST:
+        import hashlib
+        from pathlib import Path
+
+        digest = hashlib.sha1()
+        package = Path(__file__).resolve().parent.parent
+        for path in sorted(package.rglob("*.py")) + sorted(package.rglob("*.sql")):
+            digest.update(path.relative_to(package).as_posix().encode())
+            digest.update(path.read_bytes())
+        _CODE_DIGEST.append(digest.hexdigest()[:12])
+    return _CODE_DIGEST[0]
