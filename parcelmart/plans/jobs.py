@@ -293,21 +293,29 @@ def integrity_reports(layer: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def check_layer(layer: dict[str, DataFrame], on_violation: str = "raise") -> dict[str, DataFrame]:
-    """Run the integrity checks; raise on any violation unless ``on_violation="report"``."""
+def check_layer(layer: dict[str, DataFrame], on_violation: str = "raise",
+                store_at: str | None = None) -> dict[str, DataFrame]:
+    """Run the integrity checks; raise on any violation unless ``on_violation="report"``.
+
+    With ``store_at`` each report is written there once and inspected from the
+    stored copy, so the checks are computed a single time."""
+    if on_violation not in ("raise", "report"):
+        raise ValueError(f"unknown on_violation {on_violation!r}")
     reports_ = integrity_reports(layer)
+    if store_at:
+        spark = next(iter(layer.values())).sparkSession
+        reports_ = {name: spark.read.parquet(tables.write_whole(report, f"{store_at}/{name}"))
+                    for name, report in reports_.items()}
     if on_violation == "raise":
         quality.raise_on_violations(reports_["duplicate_keys"], ["duplicated_keys"], "duplicate keys")
         quality.raise_on_violations(reports_["row_rules"], ["violating_rows"], "required values")
         quality.raise_on_violations(reports_["references"], ["orphan_rows"], "orphan references")
-    elif on_violation == "report":
+    else:
         for name, report in reports_.items():
             count_col = {"duplicate_keys": "duplicated_keys", "row_rules": "violating_rows",
                          "references": "orphan_rows"}[name]
             for row in report.where(F.col(count_col) > 0).collect():
                 log.warning("integrity check %s: %s", name, row.asDict())
-    else:
-        raise ValueError(f"unknown on_violation {on_violation!r}")
     return reports_
 
 
@@ -448,9 +456,7 @@ def run_warehouse(spark: SparkSession, folder: str, run_ts: datetime = schemas.D
         written[name] = spark.read.parquet(tables.write_whole(df, f"{run_dir}/{name}"))
         _maybe_stop(stop_after, name)
 
-    checks = check_layer(written, on_violation)
-    for name, report in checks.items():
-        tables.write_whole(report, f"{run_dir}/checks/{name}")
+    check_layer(written, on_violation, store_at=f"{run_dir}/checks")
 
     od = marts.orders_daily(written["orders"], written["order_items"], written["delivery_history"],
                             written["stores"], run_ts)

@@ -16,7 +16,7 @@ from parcelmart.sources.extract import read_extract, read_warehouse
 
 def _rows(df, *cols):
     def key(row):
-        return tuple((v is not None, str(v)) for v in row)
+        return tuple((1, v) if v is not None else (0,) for v in row)
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=key)
 
 
