@@ -404,7 +404,7 @@ def _insert_only_rows(name: str, current: DataFrame, raw: DataFrame, stamp) -> D
             .join(current.select("order_id", "item_id"), ["order_id", "item_id"], "left_anti")
         return _continue_ids(pairs, current, "order_item_id", ["order_id", "item_id"]).select(*cols)
     if name == "delivery_history":
-        tuples = normalize.courier_assignments(raw).where(F.col("order_id").isNotNull())
+        tuples = normalize.courier_assignments(raw)
         present = current.select("order_id", "driver_id", "assigned_at", "is_final_driver")
         new = tuples.alias("n").join(
             present.alias("p"),
