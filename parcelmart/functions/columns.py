@@ -169,6 +169,21 @@ def order_status_flags() -> dict[str, Column]:
     }
 
 
+def calendar_columns(ts: str | Column, prefix: str) -> dict[str, Column]:
+    """Date, year, month and English weekday of a timestamp, named ``<prefix>_date`` etc."""
+    d = F.to_date(col(ts))
+    return {f"{prefix}_date": d, f"{prefix}_year": F.year(d), f"{prefix}_month": F.month(d),
+            "day_of_week": day_name(d)}
+
+
+def line_flags() -> dict[str, Column]:
+    """0/1 flags of an order line: some units canceled, and the line's item was swapped."""
+    return {
+        "has_canceled_items": flag(F.col("item_canceled_quantity") > 0),
+        "is_replacement_item": flag(F.col("item_replaced_id").isNotNull()),
+    }
+
+
 def minutes_between(start: str | Column, end: str | Column) -> Column:
     """Minutes from start to end, with fractions, as a double."""
     return F.timestamp_diff("MICROSECOND", col(start), col(end)).cast("double") / F.lit(60_000_000.0)

@@ -86,6 +86,45 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def exclude_replaced(lines: DataFrame) -> DataFrame:
+    """Lines whose item was not swapped for another."""
+    return lines.where(F.col("item_replaced_id").isNull())
+
+
+def flag_driver_changes(orders: DataFrame, delivery_history: DataFrame) -> DataFrame:
+    """Orders with ``n_history`` (courier history rows, 0 without any) and
+    ``has_driver_change`` (1 when there is more than one row)."""
+    rows = delivery_history.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_history"))
+    return (orders.join(rows, "order_id", "left")
+            .withColumn("n_history", F.coalesce(F.col("n_history"), F.lit(0).cast("bigint")))
+            .withColumn("has_driver_change", flag(F.col("n_history") > 1)))
+
+
+def enrich_orders(orders: DataFrame, order_items: DataFrame, stores: DataFrame | None = None,
+                  drop_fully_replaced: bool = False, profit_rule: str = "margin") -> DataFrame:
+    """Orders with exact money columns and, given stores, the store's city.
+
+    ``drop_fully_replaced`` leaves out orders that have lines, all of them replaced;
+    orders without lines stay and, if paid, earn their delivery cost."""
+    o = order_money(orders, order_items, profit_rule)
+    if drop_fully_replaced:
+        o = o.where(~(F.coalesce(F.col("n_lines"), F.lit(0)) > 0)
+                    | (F.col("n_lines") != F.col("n_replaced_lines")))
+    if stores is not None:
+        o = o.join(store_cities(stores).select("store_id", "city"), "store_id", "left").withColumn(
+            "city", F.coalesce(F.col("city"), F.lit(schemas.UNKNOWN_CITY)))
+    return o
+
+
+def sales_lines(order_items: DataFrame, orders: DataFrame, include_replaced: bool = False) -> DataFrame:
+    """Lines with their order's store and creation day (``sale_date``); unreplaced only
+    unless ``include_replaced``."""
+    lines = order_items if include_replaced else exclude_replaced(order_items)
+    return lines.join(
+        orders.select("order_id", "store_id", "address_text", F.to_date("created_at").alias("sale_date")),
+        "order_id")
+
+
 # --- orders_daily ------------------------------------------------------------------
 
 def orders_daily(
@@ -104,21 +143,14 @@ def orders_daily(
     ``layout="v1"`` groups by (report_date, delivery-address city, store) and
     uses the older column names. ``drop_fully_replaced`` leaves out orders
     that have lines and whose every line was replaced."""
-    o = order_money(
+    o = enrich_orders(
         orders.select("order_id", "user_id", "store_id", "address_text", "created_at", "paid_at",
                       "delivered_at", "canceled_at", "order_cancellation_reason",
                       "order_discount", "delivery_cost"),
-        order_items, profit_rule)
-    if drop_fully_replaced:
-        o = o.where(~(F.coalesce(F.col("n_lines"), F.lit(0)) > 0)
-                    | (F.col("n_lines") != F.col("n_replaced_lines")))
-    history_rows = delivery_history.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_history"))
-    o = o.join(history_rows, "order_id", "left").withColumn("order_date", F.to_date("created_at"))
+        order_items, stores if layout == "v2" else None, drop_fully_replaced, profit_rule)
+    o = flag_driver_changes(o, delivery_history).withColumn("order_date", F.to_date("created_at"))
 
     if layout == "v2":
-        city = store_cities(stores).select("store_id", "city")
-        o = o.join(city, "store_id", "left").withColumn(
-            "city", F.coalesce(F.col("city"), F.lit(schemas.UNKNOWN_CITY)))
         keys = ["order_date", "store_id"]
         carried = ["city"]
     elif layout == "v1":
@@ -140,7 +172,7 @@ def orders_daily(
         F.sum("turnover").alias("_turnover"),
         F.sum("revenue").alias("_revenue"),
         F.sum("profit").alias("_profit"),
-        F.count_if(F.col("n_history") > 1).alias("orders_with_driver_change"),
+        F.sum("has_driver_change").cast("bigint").alias("orders_with_driver_change"),
     )
     drivers = (delivery_history.where(F.col("driver_id").isNotNull())
                .select("order_id", "driver_id")
@@ -254,9 +286,9 @@ def seller_flags(daily: DataFrame, monthly_basis: str = "day_row") -> DataFrame:
 def daily_product_metrics(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per (sale_date, store_id, item_id): units, canceled units, distinct orders,
     distinct orders with canceled units, and exact 100 × turnover."""
-    joined = lines.select("order_id", "item_id", "item_quantity", "item_canceled_quantity",
-                          "item_price", "item_discount").join(
-        orders.select("order_id", "store_id", F.to_date("created_at").alias("sale_date")), "order_id")
+    joined = sales_lines(lines.select("order_id", "item_id", "item_quantity", "item_canceled_quantity",
+                                      "item_price", "item_discount", "item_replaced_id"),
+                         orders, include_replaced=True)
     per_order = joined.groupBy("sale_date", "store_id", "item_id", "order_id").agg(
         F.sum("item_quantity").alias("q"),
         F.sum("item_canceled_quantity").alias("c"),
@@ -289,8 +321,7 @@ def product_sales_daily(
     monthly_basis: str = "day_row",
 ) -> DataFrame:
     """The daily product mart per store and item (unreplaced lines only)."""
-    lines = order_items.where(F.col("item_replaced_id").isNull())
-    daily = daily_product_metrics(lines, orders)
+    daily = daily_product_metrics(exclude_replaced(order_items), orders)
     flags = seller_flags(daily, monthly_basis)
     with_flags = daily.join(flags, ["sale_date", "store_id", "item_id"], "left")
     enriched = (with_flags

@@ -68,6 +68,14 @@ def product_sales_basic(spark: SparkSession, folder: str) -> DataFrame:
                                      normalize.split_distinct_items(raw))
 
 
+def raw_to_basic_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Both basic marts straight from the extract, with no stored middle layer."""
+    raw = _raw(spark, folder)
+    orders = normalize.split_distinct_orders(raw)
+    return {"orders_daily_basic": marts.orders_daily_basic(orders),
+            "product_sales_basic": marts.product_sales_basic(raw, orders, normalize.split_distinct_items(raw))}
+
+
 def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     return operations.payment_type_mix(_raw(spark, folder))
 
