@@ -76,7 +76,7 @@ def store_cities(stores: DataFrame) -> DataFrame:
     return stores.select("store_id", "store_address", city_by_keyword("store_address").alias("city"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None
@@ -178,7 +178,7 @@ def orders_daily(
                .select("order_id", "driver_id")
                .join(o.select("order_id", *keys), "order_id")
                .groupBy(*keys).agg(F.count_distinct("driver_id").alias("active_drivers")))
-    agg = _null_safe_join(agg, drivers, keys, "left")
+    agg = null_safe_join(agg, drivers, keys, "left")
 
     metrics = {
         "total_orders": F.col("total_orders"),
@@ -360,7 +360,7 @@ def popularity_ranks(df: DataFrame, date_col: str, group_cols: list[str], units_
             f"popularity_rank_{label}",
             F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.col("_total").desc_nulls_last()))
             .cast("bigint")).drop("_total")
-        out = _null_safe_join(out, ranked, [*keys, item_col], "left")
+        out = null_safe_join(out, ranked, [*keys, item_col], "left")
     return out.drop("_week", "_month")
 
 
@@ -533,7 +533,7 @@ def orders_recent(orders: DataFrame, as_of: datetime = schemas.DEFAULT_AS_OF,
     customers = recent.groupBy(
         F.to_date("created_at").alias("report_date"), city_by_prefix("address_text").alias("city"),
         "store_id").agg(F.count_distinct("user_id").alias("unique_customers"))
-    return _null_safe_join(counts, customers, ["report_date", "city", "store_id"], "left").select(
+    return null_safe_join(counts, customers, ["report_date", "city", "store_id"], "left").select(
         "report_date", "city", "store_id", "orders_created", "orders_delivered", "orders_canceled",
         F.coalesce("unique_customers", F.lit(0).cast("bigint")).alias("unique_customers"))
 

@@ -71,7 +71,7 @@ def extract_drivers(raw: DataFrame, load_ts: datetime = schemas.DEFAULT_RUN_TS)
 
 # Output columns of an order other than its key and creation time, in output order;
 # they break ties between rows with the same latest creation time.
-_ORDER_TIEBREAK = [
+ORDER_TIEBREAK = [
     "user_id", "store_id", "address_text", "paid_at", "delivery_started_at", "delivered_at",
     "canceled_at", "payment_type", "order_discount", "order_cancellation_reason", "delivery_cost",
 ]
@@ -97,7 +97,7 @@ def latest_order_rows(candidates: DataFrame, group_keys: list[str]) -> DataFrame
     """One order row per group: the latest ``created_at`` (NULL last), ties broken by the
     other output columns in output order, each descending with NULLs last."""
     best = candidates.groupBy(*group_keys).agg(
-        F.max(F.struct("created_at", *_ORDER_TIEBREAK)).alias("_best"))
+        F.max(F.struct("created_at", *ORDER_TIEBREAK)).alias("_best"))
     return best.select(*group_keys,
                        *[F.col(f"_best.{c}").alias(c) for c in schemas.ORDERS_OUTPUT_COLUMNS[1:-1]])
 

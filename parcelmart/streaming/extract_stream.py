@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from parcelmart import schemas
 from parcelmart.functions.columns import city_by_prefix
-from parcelmart.operators.normalize import SPLIT_ORDER_COLUMNS, _ORDER_TIEBREAK, order_candidates
+from parcelmart.operators.normalize import SPLIT_ORDER_COLUMNS, ORDER_TIEBREAK, order_candidates
 from parcelmart.sources import tables
 
 
@@ -36,8 +36,25 @@ def extract_stream(spark: SparkSession, pattern: str, max_files_per_trigger: int
             .parquet(pattern))
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def _run(writer, wait: bool = True):
-    query = writer.trigger(availableNow=True).start()
+    """Start a query that processes every file available now, then stops.
+
+    Deduplication keeps every key it has seen, so unless the session already
+    chose a state store, this query gets RocksDB, which keeps state on local
+    disk (and in the checkpoint) rather than on the executors' heap."""
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER)
+    if previous == _DEFAULT_PROVIDER:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_STATE_PROVIDER, previous)
     if wait:
         query.awaitTermination()
         if query.exception() is not None:
@@ -98,7 +115,7 @@ def orders_daily_counts(spark: SparkSession, pattern: str, out_dir: str, checkpo
 
 def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Sum the per-batch deltas written so far into the current daily counts."""
-    from parcelmart.operators.marts import _null_safe_join
+    from parcelmart.operators.marts import null_safe_join
 
     counts = spark.read.parquet(f"{out_dir}/rows").groupBy(*_GROUP).agg(
         F.sum("orders_created").cast("bigint").alias("orders_created"),
@@ -108,7 +125,7 @@ def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     if tables._FS(spark, customers_path).exists(customers_path):
         customers = spark.read.parquet(customers_path).groupBy(*_GROUP).agg(
             F.sum("unique_customers").cast("bigint").alias("unique_customers"))
-        counts = _null_safe_join(counts, customers, _GROUP, "left")
+        counts = null_safe_join(counts, customers, _GROUP, "left")
     else:
         counts = counts.withColumn("unique_customers", F.lit(None).cast("bigint"))
     return counts.select(*_GROUP, "orders_created", "orders_delivered", "orders_canceled",
@@ -123,7 +140,7 @@ def order_status(spark: SparkSession, pattern: str, later_prefix: str, out_dir:
     rows = extract_stream(spark, pattern).withColumn(
         "_source", F.col("_metadata.file_name").startswith(later_prefix).cast("int"))
     best = (order_candidates(rows).groupBy("order_id", "_source")
-            .agg(F.max(F.struct("created_at", *_ORDER_TIEBREAK)).alias("best")))
+            .agg(F.max(F.struct("created_at", *ORDER_TIEBREAK)).alias("best")))
     _run(best.writeStream.outputMode("update")
          .foreachBatch(_batch_writer(f"{out_dir}/changes", lambda b: b))
          .option("checkpointLocation", checkpoint))
