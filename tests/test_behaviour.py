@@ -213,6 +213,16 @@ def test_publish_layer_objects(spark, sf0001, workdir):
     assert len(out) == 12
     assert out[("normalized", "orders")][1] == read_warehouse(spark, sf0001).orders.count()
     assert out[("datamart", "orders_monthly")][0] == "view"
+    from parcelmart.operators import marts as mart_ops
+    views = {
+        "orders_monthly": mart_ops.orders_monthly(spark.table("datamart.orders_daily")),
+        "product_sales_monthly": mart_ops.product_sales_monthly(spark.table("datamart.product_sales_daily")),
+    }
+    views["top_products_monthly"] = mart_ops.top_products_monthly(views["product_sales_monthly"])
+    for name, expected in views.items():
+        got = spark.table(f"datamart.{name}")
+        assert got.columns == expected.columns
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
 def test_export_round_trip(spark, sf0001):
