@@ -303,9 +303,7 @@ def check_layer(layer: dict[str, DataFrame], on_violation: str = "raise",
         raise ValueError(f"unknown on_violation {on_violation!r}")
     reports_ = integrity_reports(layer)
     if store_at:
-        spark = next(iter(layer.values())).sparkSession
-        reports_ = {name: spark.read.parquet(tables.write_whole(report, f"{store_at}/{name}"))
-                    for name, report in reports_.items()}
+        reports_ = write_all(reports_, store_at)
     if on_violation == "raise":
         quality.raise_on_violations(reports_["duplicate_keys"], ["duplicated_keys"], "duplicate keys")
         quality.raise_on_violations(reports_["row_rules"], ["violating_rows"], "required values")
@@ -319,14 +317,24 @@ def check_layer(layer: dict[str, DataFrame], on_violation: str = "raise",
     return reports_
 
 
+def write_all(frames: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs (each whole, complete ones
+    reused) and return them as read back. Any failure is raised once all jobs end."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not frames:
+        return {}
+    spark = next(iter(frames.values())).sparkSession
+    with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
+        futures = {name: pool.submit(tables.write_whole, df, f"{folder}/{name}")
+                   for name, df in frames.items()}
+        paths = {name: f.result() for name, f in futures.items()}
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
 def write_layer(layer: dict[str, DataFrame], root: str, version: str) -> dict[str, DataFrame]:
-    """Write every table of a layer under ``<root>/runs/<version>`` (each whole, complete
-    tables reused) and return them as read back."""
-    spark = next(iter(layer.values())).sparkSession
-    out = {}
-    for name, df in layer.items():
-        out[name] = spark.read.parquet(tables.write_whole(df, f"{root}/runs/{version}/{name}"))
-    return out
+    """Write every table of a layer under ``<root>/runs/<version>`` and return them as read back."""
+    return write_all(layer, f"{root}/runs/{version}")
 
 
 def publish_version(spark: SparkSession, root: str, version: str) -> None:
@@ -451,9 +459,8 @@ def run_warehouse(spark: SparkSession, folder: str, run_ts: datetime = schemas.D
     _maybe_stop(stop_after, "staging")
 
     layer = build_normalized(staged, read_warehouse(spark, folder).as_dict(), run_ts)
-    written = {}
-    for name, df in layer.items():
-        written[name] = spark.read.parquet(tables.write_whole(df, f"{run_dir}/{name}"))
+    written = write_all(layer, run_dir)
+    for name in layer:
         _maybe_stop(stop_after, name)
 
     check_layer(written, on_violation, store_at=f"{run_dir}/checks")
@@ -462,9 +469,8 @@ def run_warehouse(spark: SparkSession, folder: str, run_ts: datetime = schemas.D
                             written["stores"], run_ts)
     psd = marts.product_sales_daily(written["order_items"], written["items"], written["orders"],
                                     written["stores"], run_ts)
-    mart_tables = {}
-    for name, df in (("orders_daily", od), ("product_sales_daily", psd)):
-        mart_tables[name] = spark.read.parquet(tables.write_whole(df, f"{run_dir}/{name}"))
+    mart_tables = write_all({"orders_daily": od, "product_sales_daily": psd}, run_dir)
+    for name in mart_tables:
         _maybe_stop(stop_after, name)
     publish_version(spark, root, version)
     return _count_report({"staging": staged, **written, **mart_tables})
