@@ -60,12 +60,11 @@ def upsert_order_status(target: DataFrame, batch: DataFrame,
     return joined.select(*[out[c].alias(c) for c in columns])
 
 
-def insert_if_absent(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Existing rows win; one batch row is added for each key the target lacks.
+def new_rows_for_keys(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """One batch row for each non-NULL key the target lacks, in the target's columns.
 
-    Rows with a NULL key column are not added. The batch may hold several rows
-    per new key; which one is kept is not specified (the first seen by a
-    key-wise ``max`` over all columns, so it is repeatable)."""
+    The batch may hold several rows per new key; which one is kept is left open
+    (the greatest by a key-wise ``max`` over the other columns, so it is repeatable)."""
     cols = target.columns
     b = batch.select(*cols)
     for k in key:
@@ -76,14 +75,17 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: list[str]) -> Dat
              .select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]))
     else:
         b = b.distinct()
-    new = b.join(target.select(*key), on=key, how="left_anti")
-    return target.unionByName(new.select(*cols))
+    return b.join(target.select(*key), on=key, how="left_anti").select(*cols)
+
+
+def insert_if_absent(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Existing rows win; one batch row is added for each non-NULL key the target lacks."""
+    return target.unionByName(new_rows_for_keys(target, batch, key))
 
 
-def insert_new_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add batch rows not already present as a whole (NULLs compare equal)."""
-    new = batch.select(*target.columns).distinct().exceptAll(target.select(*target.columns).distinct())
-    return target.unionByName(new)
+def rows_not_present(target: DataFrame, batch: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct batch tuples over ``cols`` that the target does not hold (NULLs compare equal)."""
+    return batch.select(*cols).subtract(target.select(*cols))
 
 
 def delete_orders_cascade(orders: DataFrame, order_items: DataFrame, delivery_history: DataFrame,

@@ -377,55 +377,41 @@ def normalize_insert_only(spark: SparkSession, folder: str, run_ts: datetime = s
     for name in LAYER_TABLES:
         table_dir = f"{root}/{name}"
         tables.append_batch(base[name], table_dir, f"base-{base_id}")
-        existing = spark.read.parquet(table_dir)
-        current = existing.drop("batch")
-        new = _insert_only_rows(name, current, raw, stamp)
-        tables.append_batch(new, table_dir, f"load-{batch_id}")
+        load_dir = f"{table_dir}/batch=load-{batch_id}"
+        if not tables.is_complete(spark, load_dir):
+            current = spark.read.parquet(table_dir).drop("batch")
+            tables.write_whole(_insert_only_rows(name, current, raw, stamp), load_dir)
         out[name] = spark.read.parquet(table_dir).drop("batch")
     return _count_report(out)
 
 
 def _insert_only_rows(name: str, current: DataFrame, raw: DataFrame, stamp) -> DataFrame:
+    """The rows an insert-only load adds to one table, in that table's columns."""
     cols = current.columns
-
-    def new_keys(candidates: DataFrame, key: list[str]) -> DataFrame:
-        rows = merge.insert_if_absent(current.limit(0), candidates, key)
-        return rows.join(current.select(*key), key, "left_anti").select(*cols)
-
-    if name == "users":
-        c = raw.select("user_id", "user_phone", stamp.alias("created_at"))
-        return new_keys(c, ["user_id"])
-    if name == "stores":
-        return new_keys(raw.select("store_id", "store_address", stamp.alias("created_at")), ["store_id"])
-    if name == "items":
-        return new_keys(raw.select("item_id", "item_title", "item_category", stamp.alias("created_at")),
-                        ["item_id"])
-    if name == "drivers":
-        return new_keys(raw.select("driver_id", "driver_phone", stamp.alias("created_at")), ["driver_id"])
-    if name == "orders":
-        c = raw.select(*schemas.ORDER_COLUMNS).withColumn("created_at_meta", stamp)
-        return new_keys(c, ["order_id"])
+    candidates = {
+        "users": (raw.select("user_id", "user_phone", stamp.alias("created_at")), ["user_id"]),
+        "stores": (raw.select("store_id", "store_address", stamp.alias("created_at")), ["store_id"]),
+        "items": (raw.select("item_id", "item_title", "item_category", stamp.alias("created_at")),
+                  ["item_id"]),
+        "drivers": (raw.select("driver_id", "driver_phone", stamp.alias("created_at")), ["driver_id"]),
+        "orders": (raw.select(*schemas.ORDER_COLUMNS, stamp.alias("created_at_meta")), ["order_id"]),
+    }
+    if name in candidates:
+        batch, key = candidates[name]
+        return merge.new_rows_for_keys(current, batch, key)
     if name == "order_items":
-        c = raw.select("order_id", "item_id", "item_quantity", "item_price", "item_discount",
-                       "item_canceled_quantity", "item_replaced_id", stamp.alias("created_at"))
-        pairs = merge.insert_if_absent(c.limit(0), c, ["order_id", "item_id"]) \
-            .join(current.select("order_id", "item_id"), ["order_id", "item_id"], "left_anti")
-        return _continue_ids(pairs, current, "order_item_id", ["order_id", "item_id"]).select(*cols)
+        lines = raw.select(F.lit(None).cast("bigint").alias("order_item_id"), "order_id", "item_id",
+                           "item_quantity", "item_price", "item_discount", "item_canceled_quantity",
+                           "item_replaced_id", stamp.alias("created_at"))
+        new = merge.new_rows_for_keys(current, lines, ["order_id", "item_id"]).drop("order_item_id")
+        return _continue_ids(new, current, "order_item_id", ["order_id", "item_id"]).select(*cols)
     if name == "delivery_history":
-        tuples = normalize.courier_assignments(raw)
-        present = current.select("order_id", "driver_id", "assigned_at", "is_final_driver")
-        new = tuples.alias("n").join(
-            present.alias("p"),
-            (F.col("n.order_id").eqNullSafe(F.col("p.order_id"))
-             & F.col("n.driver_id").eqNullSafe(F.col("p.driver_id"))
-             & F.col("n.assigned_at").eqNullSafe(F.col("p.assigned_at"))
-             & F.col("n.is_final_driver").eqNullSafe(F.col("p.is_final_driver"))),
-            "left_anti")
+        tuple_cols = ["order_id", "driver_id", "assigned_at", "is_final_driver"]
+        new = merge.rows_not_present(current, normalize.courier_assignments(raw), tuple_cols)
         new = new.select("order_id", "driver_id", "assigned_at",
                          F.lit(None).cast("timestamp_ntz").alias("removed_at"), "is_final_driver",
                          stamp.alias("created_at"))
-        return _continue_ids(new, current, "delivery_id", ["order_id", "driver_id", "assigned_at",
-                                                             "is_final_driver"]).select(*cols)
+        return _continue_ids(new, current, "delivery_id", tuple_cols).select(*cols)
     raise KeyError(name)
 
 
