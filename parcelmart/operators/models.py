@@ -36,7 +36,8 @@ def _order_features(orders: DataFrame, order_items: DataFrame) -> DataFrame:
             .withColumn("delivery_fee", F.coalesce(F.col("delivery_cost"), F.lit(0)).cast("double"))
             .withColumn("store", F.col("store_id").cast("string"))
             .withColumn("payment", F.coalesce(F.col("payment_type"), F.lit("unknown")))
-            .withColumn("lines", F.col("lines").cast("double")))
+            .withColumn("lines", F.col("lines").cast("double"))
+            .fillna(0.0, subset=["hour", "weekday"]))
 
 
 _NUMERIC = ["units", "lines", "basket_value", "replaced_lines", "hour", "weekday", "discount", "delivery_fee"]
@@ -77,7 +78,8 @@ def delivery_duration(orders: DataFrame, order_items: DataFrame, delivery_histor
                       seed: int = 7) -> DataFrame:
     """Learn minutes from creation to delivery from store, time of day, basket size and
     the couriers' past speed; predict them for orders not yet delivered nor canceled.
-    Output: order_id, store_id, created_at, predicted_minutes, holdout_rmse."""
+    Output: order_id, store_id, created_at, predicted_minutes, holdout_rmse and
+    baseline_rmse (predicting the training mean)."""
     minutes = minutes_between("created_at", "delivered_at")
     delivered = orders.where(F.col("delivered_at").isNotNull() & (F.col("delivered_at") >= F.col("created_at")))
     courier_speed = (delivery_history.join(delivered.select("order_id", minutes.alias("m")), "order_id")
@@ -97,12 +99,16 @@ def delivery_duration(orders: DataFrame, order_items: DataFrame, delivery_histor
     train, test = labelled.randomSplit([0.8, 0.2], seed)
     model = Pipeline(stages=_encoded(["store"], numeric) + [
         GBTRegressor(maxIter=30, maxDepth=4, labelCol="label", seed=seed)]).fit(train)
-    rmse = RegressionEvaluator(labelCol="label", metricName="rmse").evaluate(model.transform(test))
+    evaluator = RegressionEvaluator(labelCol="label", metricName="rmse")
+    rmse = evaluator.evaluate(model.transform(test))
+    train_mean = train.agg(F.avg("label")).first()[0] or 0.0
+    baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(float(train_mean))))
     pending = feats.where(F.col("delivered_at").isNull() & F.col("canceled_at").isNull())
     return model.transform(pending).select(
         "order_id", "store_id", "created_at",
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_minutes"),
-        F.lit(float(rmse)).alias("holdout_rmse"))
+        F.lit(float(rmse)).alias("holdout_rmse"),
+        F.lit(float(baseline)).alias("baseline_rmse"))
 
 
 def _with_lags(base: DataFrame, weekly: DataFrame, lags: int) -> DataFrame:
@@ -122,7 +128,8 @@ def weekly_demand_forecast(product_daily: DataFrame, lags: int = 4) -> DataFrame
     Weekly totals get lag features (the same series 1..N weeks earlier); a
     linear model over all series is trained on past weeks and applied to the
     week after the last one. Output: store_id, item_id, week_start,
-    forecast_units, holdout_rmse (on the last observed week)."""
+    forecast_units, holdout_rmse (on the last observed week) and naive_rmse
+    (repeating the previous week)."""
     weekly = (product_daily
               .groupBy("store_id", "item_id", F.date_trunc("week", "sale_date").cast("date").alias("week_start"))
               .agg(F.sum("total_ordered_quantity").cast("double").alias("units")))
@@ -133,11 +140,13 @@ def weekly_demand_forecast(product_daily: DataFrame, lags: int = 4) -> DataFrame
     test = history.where(F.col("week_start") == F.lit(last))
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
     model = LinearRegression(labelCol="units", regParam=0.1).fit(assembler.transform(train))
-    rmse = RegressionEvaluator(labelCol="units", metricName="rmse").evaluate(
-        model.transform(assembler.transform(test)))
+    evaluator = RegressionEvaluator(labelCol="units", metricName="rmse")
+    rmse = evaluator.evaluate(model.transform(assembler.transform(test)))
+    naive = evaluator.evaluate(test.withColumn("prediction", F.col("lag1")))
     upcoming = weekly.select("store_id", "item_id").distinct().withColumn(
         "week_start", F.date_add(F.lit(last), 7))
     pred = model.transform(assembler.transform(_with_lags(upcoming, weekly, lags)))
     return pred.select("store_id", "item_id", "week_start",
                        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_units"),
-                       F.lit(float(rmse)).alias("holdout_rmse"))
+                       F.lit(float(rmse)).alias("holdout_rmse"),
+                       F.lit(float(naive)).alias("naive_rmse"))

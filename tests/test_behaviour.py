@@ -242,3 +242,25 @@ def test_tsv_round_trip_keeps_awkward_text(spark, workdir):
     write_tsv(df, f"{workdir}/tsv")
     back = {r.order_id: r.address_text for r in read_tsv(spark, f"{workdir}/tsv", schemas.RAW_SCHEMA).collect()}
     assert back == {i: (v if v != "" else None) for i, v in enumerate(values)}
+
+
+def test_models_score_every_row_and_report_holdout_metrics(spark, sf001):
+    risk = analytics.cancellation_risk_model(spark, sf001)
+    r = risk.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.isnan("risk")).alias("nan"),
+                 F.min("risk").alias("lo"), F.max("risk").alias("hi"), F.first("holdout_auc").alias("auc")).first()
+    scored = normalize.extract_orders(read_extract(spark, sf001)).count()
+    assert r.n == scored and r.nan == 0 and 0.0 <= r.lo <= r.hi <= 1.0 and 0.0 <= r.auc <= 1.0
+
+    duration = analytics.delivery_duration_model(spark, sf001)
+    pending = read_warehouse(spark, sf001).orders.where(
+        F.col("delivered_at").isNull() & F.col("canceled_at").isNull()).count()
+    d = duration.agg(F.count(F.lit(1)).alias("n"), F.min("predicted_minutes").alias("lo"),
+                     F.first("holdout_rmse").alias("rmse"), F.first("baseline_rmse").alias("base")).first()
+    assert d.n == pending and (d.n == 0 or d.lo >= 0.0)
+    assert d.n == 0 or d.rmse <= d.base * 1.1
+
+    forecast = analytics.item_demand_forecast(spark, sf001)
+    f = forecast.agg(F.count(F.lit(1)).alias("n"), F.min("forecast_units").alias("lo"),
+                     F.first("holdout_rmse").alias("rmse"), F.first("naive_rmse").alias("naive"),
+                     F.count_distinct("week_start").alias("weeks")).first()
+    assert f.n > 0 and f.lo >= 0.0 and f.weeks == 1 and f.rmse <= f.naive * 1.1
