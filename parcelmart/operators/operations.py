@@ -7,12 +7,12 @@ the final aggregate holds at most one distinct count and no ``Expand``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmart import schemas
 from parcelmart.functions.columns import (
-    canonical_payment_type, city_by_prefix, minutes_between, money,
+    canonical_payment_type, city_by_prefix, exact_ratio, minutes_between, money,
 )
 from parcelmart.operators.marts import order_money
 
@@ -123,3 +123,43 @@ def payment_type_mix(raw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders"))
             .select("payment_type", canonical_payment_type("payment_type").alias("canonical_type"),
                     "rows", "orders"))
+
+
+def store_hourly_load(orders: DataFrame) -> DataFrame:
+    """Per store and hour of creation: orders, days with orders, orders per such day,
+    delivered orders and their mean minutes from creation to delivery (for staffing)."""
+    o = orders.where(F.col("created_at").isNotNull()).withColumn("hour", F.hour("created_at"))
+    delivered = (F.col("delivered_at").isNotNull() & (F.col("delivered_at") >= F.col("created_at")))
+    minutes = F.when(delivered, minutes_between("created_at", "delivered_at"))
+    agg = o.groupBy("store_id", "hour").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct(F.to_date("created_at")).alias("days"),
+        F.count_if(delivered).alias("delivered_orders"),
+        F.avg(minutes).alias("avg_delivery_minutes"))
+    return agg.select(
+        "store_id", "hour", "orders", "days",
+        exact_ratio(F.col("orders"), F.col("days"), 2, 10).alias("orders_per_day"),
+        "delivered_orders", "avg_delivery_minutes")
+
+
+def courier_peak_load(delivery_history: DataFrame) -> DataFrame:
+    """Per courier and day of assignment: assignments, and the most orders the courier
+    held at the same time. Each assignment is the half-open interval from take to
+    release (assignments not yet released are left out of the peak); a sweep over the
+    courier-day's take and release events keeps a running count, so no two intervals
+    are ever paired. A window holds one courier-day's events."""
+    a = (delivery_history.where(F.col("driver_id").isNotNull() & F.col("assigned_at").isNotNull())
+         .groupBy("order_id", "driver_id", "assigned_at").agg(F.max("removed_at").alias("removed_at"))
+         .withColumn("work_date", F.to_date("assigned_at")))
+    counts = a.groupBy("driver_id", "work_date").agg(F.count(F.lit(1)).alias("assignments"))
+    closed = a.where(F.col("removed_at").isNotNull() & (F.col("removed_at") >= F.col("assigned_at")))
+    events = closed.select("driver_id", "work_date", F.col("assigned_at").alias("t"), F.lit(1).alias("delta")) \
+        .unionByName(closed.select("driver_id", "work_date", F.col("removed_at").alias("t"),
+                                   F.lit(-1).alias("delta")))
+    sweep = Window.partitionBy("driver_id", "work_date").orderBy("t", "delta") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peaks = (events.withColumn("open", F.sum("delta").over(sweep))
+             .groupBy("driver_id", "work_date").agg(F.max("open").cast("bigint").alias("peak_concurrent")))
+    return (counts.join(peaks, ["driver_id", "work_date"], "left")
+            .select("driver_id", "work_date", "assignments",
+                    F.coalesce("peak_concurrent", F.lit(0).cast("bigint")).alias("peak_concurrent")))

@@ -150,3 +150,13 @@ def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_cities(spark: SparkSession, folder: str) -> DataFrame:
     return operations.delivery_cities(read_warehouse(spark, folder).orders)
+
+
+def store_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and delivery speed per store and hour of day."""
+    return operations.store_hourly_load(read_warehouse(spark, folder).orders)
+
+
+def courier_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Most orders each courier held at once, per day."""
+    return operations.courier_peak_load(read_warehouse(spark, folder).delivery_history)
