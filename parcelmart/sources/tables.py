@@ -111,21 +111,34 @@ def replace_table(df: DataFrame, root: str, name: str, version: str,
     return path
 
 
+POINTER_PREFIX = "_CURRENT-"
+
+
 def set_current(spark: SparkSession, table_dir: str, version: str) -> None:
-    """Point a table at one of its versions (a one-line file swapped by rename)."""
+    """Point a table at one of its versions.
+
+    Each switch adds a new pointer file named after the time of the switch
+    (written under a temporary name, then renamed); readers follow the newest.
+    Earlier pointers stay, so a switch never deletes or overwrites anything."""
+    import time
+
     fs = _FS(spark, table_dir)
-    tmp = f"{table_dir}/_CURRENT.{new_run_token()}"
+    name = f"{POINTER_PREFIX}{int(time.time() * 1000):015d}-{new_run_token()}"
+    tmp = f"{table_dir}/_tmp{name}"
+    fs.mkdirs(table_dir)
     fs.write_text(tmp, version)
-    final = f"{table_dir}/_CURRENT"
-    if not fs.rename(tmp, final):
-        fs.delete(final)
-        fs.rename(tmp, final)
+    if not fs.rename(tmp, f"{table_dir}/{name}"):
+        raise OSError(f"could not publish pointer {name} in {table_dir}")
 
 
 def current_path(spark: SparkSession, root: str, name: str) -> str:
-    table_dir = f"{root}/{name}"
+    """Path of the version the newest pointer of a table names."""
+    table_dir = f"{root}/{name}".rstrip("/")
     fs = _FS(spark, table_dir)
-    return f"{table_dir}/{fs.read_text(f'{table_dir}/_CURRENT').strip()}"
+    pointers = sorted(n for n in fs.list_names(table_dir) if n.startswith(POINTER_PREFIX))
+    if not pointers:
+        raise FileNotFoundError(f"no published version in {table_dir}")
+    return f"{table_dir}/{fs.read_text(f'{table_dir}/{pointers[-1]}').strip()}"
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
