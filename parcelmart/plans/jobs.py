@@ -317,6 +317,22 @@ def check_layer(layer: dict[str, DataFrame], on_violation: str = "raise",
     return reports_
 
 
+MART_LAYOUT = {
+    # mart: (partition folders, extra distribution keys, sort order within files)
+    "orders_daily": (("order_year", "order_month"), (), ("order_date", "store_id")),
+    "product_sales_daily": (("sale_year", "sale_month"), ("store_id",), ("sale_date", "store_id", "item_id")),
+}
+
+
+def write_mart(df: DataFrame, path: str, mart: str) -> DataFrame:
+    """Write a mart partitioned by year and month, files sorted by date and store, so
+    readers prune months and row groups; returns it as read back, in its own column order."""
+    parts, spread, order = MART_LAYOUT[mart]
+    laid_out = df.repartition(*parts, *spread).sortWithinPartitions(*order)
+    written = tables.write_whole(laid_out, path, partition_by=parts)
+    return df.sparkSession.read.parquet(written).select(*df.columns)
+
+
 def write_all(frames: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write independent tables as concurrent Spark jobs (each whole, complete ones
     reused) and return them as read back. Any failure is raised once all jobs end."""
@@ -455,8 +471,9 @@ def run_warehouse(spark: SparkSession, folder: str, run_ts: datetime = schemas.D
                             written["stores"], run_ts)
     psd = marts.product_sales_daily(written["order_items"], written["items"], written["orders"],
                                     written["stores"], run_ts)
-    mart_tables = write_all({"orders_daily": od, "product_sales_daily": psd}, run_dir)
-    for name in mart_tables:
+    mart_tables = {}
+    for name, df in (("orders_daily", od), ("product_sales_daily", psd)):
+        mart_tables[name] = write_mart(df, f"{run_dir}/{name}", name)
         _maybe_stop(stop_after, name)
     publish_version(spark, root, version)
     return _count_report({"staging": staged, **written, **mart_tables})
@@ -510,7 +527,8 @@ def publish_layer(spark: SparkSession, folder: str, run_ts: datetime = schemas.D
     psd = marts.product_sales_daily(written["order_items"], written["items"], written["orders"],
                                     written["stores"], run_ts)
     for name, df in (("orders_daily", od), ("product_sales_daily", psd)):
-        path = tables.write_whole(df, f"{root}/{datamart_db}/runs/{version}/{name}")
+        path = f"{root}/{datamart_db}/runs/{version}/{name}"
+        write_mart(df, path, name)
         tables.register_table(spark, f"{datamart_db}.{name}", path, schemas.TABLE_COMMENTS[name])
     create_monthly_views(spark, datamart_db)
     objects = [(normalized_db, n, "table") for n in LAYER_TABLES]
