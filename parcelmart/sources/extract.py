@@ -78,8 +78,10 @@ def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     })
 
 
-def read_sample(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
-    """The first ``n`` rows; with ``order_by`` the sample is repeatable."""
+def read_sample(spark: SparkSession, path: str, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """A bounded trial read of an extract: ``n`` rows, repeatable when ``order_by`` is given
+    (planned as a distributed top-k), otherwise whichever rows come first."""
+    df = read_raw(spark, path)
     if order_by:
         return df.orderBy(*order_by).limit(n)
     return df.limit(n)
