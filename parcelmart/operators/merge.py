@@ -1,8 +1,9 @@
 """Keyed merges of a batch into a target table.
 
-Each merge is one full outer join on the key with presence markers, so a
-batch value overwrites the target even when the batch value is NULL. Batches
-are expected to hold one row per key (the extract operators guarantee it).
+The target is split by the batch's keys; only the touched rows meet the batch
+in a full outer join with presence markers (so a batch value overwrites the
+target even when it is NULL), and the untouched rows are carried over as they
+are. Batches hold one row per key (the extract operators guarantee it).
 Merging the same batch twice gives the same table.
 """
 
@@ -21,6 +22,17 @@ def _marked(df: DataFrame, marker: str) -> DataFrame:
     return df.withColumn(marker, F.lit(True))
 
 
+def _split_by_batch(target: DataFrame, batch: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Target rows whose key the batch holds, and the rest.
+
+    Both are semi/anti joins against the batch's keys alone: when a daily batch
+    is small next to the table, adaptive execution broadcasts those keys (its
+    measured size decides), so the untouched bulk of the table is neither
+    shuffled nor rewritten by a join, only carried over."""
+    keys = batch.select(*key)
+    return target.join(keys, key, "left_semi"), target.join(keys, key, "left_anti")
+
+
 def upsert(target: DataFrame, batch: DataFrame, key: list[str], load_ts: datetime,
            stamp: str = "created_at") -> DataFrame:
     """Insert new keys and overwrite every attribute of known ones.
@@ -28,16 +40,18 @@ def upsert(target: DataFrame, batch: DataFrame, key: list[str], load_ts: datetim
     Target rows the batch does not touch stay as they are; a known key keeps
     the target's first load stamp, a new key gets ``load_ts``."""
     attributes = [c for c in target.columns if c not in key and c != stamp]
-    t = _marked(target.select(*key, *attributes, stamp), "_in_target").alias("t")
+    touched, untouched = _split_by_batch(target.select(*key, *attributes, stamp), batch, key)
+    t = _marked(touched, "_in_target").alias("t")
     b = _marked(batch.select(*key, *attributes), "_in_batch").alias("b")
     joined = t.join(b, on=key, how="full")
     in_b = F.coalesce(F.col("b._in_batch"), F.lit(False))
     in_t = F.coalesce(F.col("t._in_target"), F.lit(False))
-    return joined.select(
+    merged = joined.select(
         *key,
         *[F.when(in_b, F.col(f"b.{a}")).otherwise(F.col(f"t.{a}")).alias(a) for a in attributes],
         F.when(in_t, F.col(f"t.{stamp}")).otherwise(ts_literal(load_ts)).alias(stamp),
     )
+    return untouched.unionByName(merged)
 
 
 def upsert_order_status(target: DataFrame, batch: DataFrame,
@@ -46,7 +60,8 @@ def upsert_order_status(target: DataFrame, batch: DataFrame,
     from the batch, NULLs included. Every other column keeps the target's value."""
     columns = list(schemas.ORDERS_OUTPUT_COLUMNS)
     others = [c for c in columns if c not in ("order_id", "created_at_meta") + schemas.STATUS_COLUMNS]
-    t = _marked(target.select(*columns), "_in_target").alias("t")
+    touched, untouched = _split_by_batch(target.select(*columns), batch, ["order_id"])
+    t = _marked(touched, "_in_target").alias("t")
     b = _marked(batch.select(*columns[:-1]), "_in_batch").alias("b")
     joined = t.join(b, on="order_id", how="full")
     in_b = F.coalesce(F.col("b._in_batch"), F.lit(False))
@@ -57,7 +72,7 @@ def upsert_order_status(target: DataFrame, batch: DataFrame,
     for c in schemas.STATUS_COLUMNS:
         out[c] = F.when(in_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}"))
     out["created_at_meta"] = F.when(in_t, F.col("t.created_at_meta")).otherwise(ts_literal(load_ts))
-    return joined.select(*[out[c].alias(c) for c in columns])
+    return untouched.unionByName(joined.select(*[out[c].alias(c) for c in columns]))
 
 
 def new_rows_for_keys(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
