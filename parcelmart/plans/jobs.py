@@ -529,7 +529,8 @@ def publish_layer(spark: SparkSession, folder: str, run_ts: datetime = schemas.D
     for name, df in (("orders_daily", od), ("product_sales_daily", psd)):
         path = f"{root}/{datamart_db}/runs/{version}/{name}"
         write_mart(df, path, name)
-        tables.register_table(spark, f"{datamart_db}.{name}", path, schemas.TABLE_COMMENTS[name])
+        tables.register_table(spark, f"{datamart_db}.{name}", path, schemas.TABLE_COMMENTS[name],
+                              partitioned=True)
     create_monthly_views(spark, datamart_db)
     objects = [(normalized_db, n, "table") for n in LAYER_TABLES]
     objects += [(datamart_db, n, "table") for n in ("orders_daily", "product_sales_daily")]

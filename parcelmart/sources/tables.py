@@ -154,14 +154,24 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: str, column: str = "ba
 
 
 def register_table(spark: SparkSession, qualified_name: str, path: str,
-                   comment: str | None = None) -> None:
-    """Expose a Parquet folder as a catalog table, switching its location if it exists."""
+                   comment: str | None = None, partitioned: bool = False) -> None:
+    """Expose a Parquet folder as an external catalog table.
+
+    An unpartitioned table is switched to the new folder in one metadata change.
+    A partitioned one is re-created over the new folder (dropping an external
+    table removes only its catalog entry, never files) and its partitions are
+    registered from the folder layout."""
     quoted = ".".join(f"`{p}`" for p in qualified_name.split("."))
-    if spark.catalog.tableExists(qualified_name):
+    exists = spark.catalog.tableExists(qualified_name)
+    if exists and not partitioned:
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {quoted}")
     else:
+        if exists:
+            spark.sql(f"DROP TABLE {quoted}")
         spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{path}'")
+        if partitioned:
+            spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
     if comment:
         escaped = comment.replace("'", "\\'")
         spark.sql(f"COMMENT ON TABLE {quoted} IS '{escaped}'")

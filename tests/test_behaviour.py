@@ -213,6 +213,9 @@ def test_publish_layer_objects(spark, sf0001, workdir):
     assert len(out) == 12
     assert out[("normalized", "orders")][1] == read_warehouse(spark, sf0001).orders.count()
     assert out[("datamart", "orders_monthly")][0] == "view"
+    daily_rows = analytics.marts.orders_daily(*[getattr(read_warehouse(spark, sf0001), t) for t in
+                                                ("orders", "order_items", "delivery_history", "stores")]).count()
+    assert out[("datamart", "orders_daily")][1] == daily_rows > 0
     from parcelmart.operators import marts as mart_ops
     views = {
         "orders_monthly": mart_ops.orders_monthly(spark.table("datamart.orders_daily")),
