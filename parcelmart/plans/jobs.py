@@ -495,14 +495,14 @@ def resume_warehouse_run(spark: SparkSession, folder: str, run_ts: datetime = sc
                          on_violation=on_violation)
 
 
-def run_warehouse_reporting(spark: SparkSession, folder: str) -> DataFrame:
+def run_warehouse_reporting(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The daily run with integrity violations logged and stored instead of raised."""
-    return run_warehouse(spark, folder, on_violation="report")
+    return run_warehouse(spark, folder, root=root, on_violation="report")
 
 
-def resume_warehouse_run_reporting(spark: SparkSession, folder: str) -> DataFrame:
+def resume_warehouse_run_reporting(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Resume the daily run with integrity violations logged and stored instead of raised."""
-    return resume_warehouse_run(spark, folder, on_violation="report")
+    return resume_warehouse_run(spark, folder, root=root, on_violation="report")
 
 
 # --- publishing for SQL users ----------------------------------------------------------
