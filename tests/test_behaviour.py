@@ -267,3 +267,31 @@ def test_models_score_every_row_and_report_holdout_metrics(spark, sf001):
                      F.first("holdout_rmse").alias("rmse"), F.first("naive_rmse").alias("naive"),
                      F.count_distinct("week_start").alias("weeks")).first()
     assert f.n > 0 and f.lo >= 0.0 and f.weeks == 1 and f.rmse <= f.naive * 1.1
+
+
+def test_profile_matches_files(spark, sf0001):
+    import os
+
+    rows = jobs.profile_extract(spark, sf0001).collect()
+    path = os.path.join(sf0001, "deliveries_raw.parquet")
+    assert len(rows) == 1
+    row = rows[0]
+    assert row.file_name == "deliveries_raw.parquet"
+    assert row.file_bytes == os.path.getsize(path)
+    assert row.row_count == read_extract(spark, sf0001).count()
+    assert row.column_names == list(jobs.schemas.RAW_COLUMNS)
+
+
+def test_quarantine_and_clean_split_the_extract(spark, sf0001, workdir):
+    bad = jobs.validate_raw_extract(spark, sf0001, root=workdir)
+    clean = jobs.tables.read_current(spark, workdir, "clean")
+    total = read_extract(spark, sf0001).count()
+    assert bad.count() + clean.count() == total
+    assert bad.where(F.size("failed_rules") == 0).count() == 0
+
+
+def test_repeated_append_adds_nothing(spark, sf0001, workdir):
+    first = jobs.append_extract_batch(spark, sf0001, root=workdir).count()
+    second = jobs.append_extract_batch(spark, sf0001, root=workdir).count()
+    expected = read_extract(spark, sf0001).count() + read_extract(spark, sf0001, "delivery_updates").count()
+    assert first == second == expected
