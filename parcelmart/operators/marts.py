@@ -148,7 +148,7 @@ def orders_daily(
                       "delivered_at", "canceled_at", "order_cancellation_reason",
                       "order_discount", "delivery_cost"),
         order_items, stores if layout == "v2" else None, drop_fully_replaced, profit_rule)
-    o = flag_driver_changes(o, delivery_history).withColumn("order_date", F.to_date("created_at"))
+    o = o.withColumn("order_date", F.to_date("created_at"))
 
     if layout == "v2":
         keys = ["order_date", "store_id"]
@@ -172,13 +172,15 @@ def orders_daily(
         F.sum("turnover").alias("_turnover"),
         F.sum("revenue").alias("_revenue"),
         F.sum("profit").alias("_profit"),
-        F.sum("has_driver_change").cast("bigint").alias("orders_with_driver_change"),
     )
-    drivers = (delivery_history.where(F.col("driver_id").isNotNull())
-               .select("order_id", "driver_id")
-               .join(o.select("order_id", *keys), "order_id")
+    # Courier activity from one join of history rows to their order's group keys: rows per
+    # order give the driver changes, distinct couriers per group the active drivers.
+    history = delivery_history.select("order_id", "driver_id").join(o.select("order_id", *keys), "order_id")
+    changes = (history.groupBy(*keys, "order_id").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy(*keys).agg(F.count_if(F.col("n") > 1).alias("orders_with_driver_change")))
+    drivers = (history.where(F.col("driver_id").isNotNull())
                .groupBy(*keys).agg(F.count_distinct("driver_id").alias("active_drivers")))
-    agg = null_safe_join(agg, drivers, keys, "left")
+    agg = null_safe_join(null_safe_join(agg, changes, keys, "left"), drivers, keys, "left")
 
     metrics = {
         "total_orders": F.col("total_orders"),
@@ -194,7 +196,7 @@ def orders_daily(
         "avg_check": exact_ratio(F.col("_revenue"), F.col("total_orders"), 2, 15),
         "orders_per_customer": exact_ratio(F.col("total_orders"), F.col("unique_customers"), 2, 10),
         "revenue_per_customer": exact_ratio(F.col("_revenue"), F.col("unique_customers"), 2, 15),
-        "orders_with_driver_change": F.col("orders_with_driver_change"),
+        "orders_with_driver_change": F.coalesce(F.col("orders_with_driver_change"), F.lit(0).cast("bigint")),
         "active_drivers": F.coalesce(F.col("active_drivers"), F.lit(0).cast("bigint")),
     }
     if layout == "v2":
