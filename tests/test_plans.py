@@ -38,6 +38,11 @@ def test_plan_uses_builtin_operators(spark, sf0001, name):
     plan = _plan(READ_QUERIES[name](spark, sf0001))
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans {op}"
+    # every window is partitioned: a window line lists expressions, partition keys and order;
+    # without partition keys it lists only two groups and all rows go to one task
+    for line in plan.splitlines():
+        if "Window [" in line:
+            assert line.count("], [") >= 2, f"{name} plans an unpartitioned window: {line.strip()}"
     if name != "approx_top_items_monthly":
         assert "MapInPandas" not in plan and "MapInArrow" not in plan
 
@@ -48,3 +53,29 @@ def test_scans_are_pruned_and_filtered(spark, sf0001):
     assert "address_text" in plan and "order_discount" not in plan
     lines = _plan(marts.product_sales_daily(spark, sf0001))
     assert "PushedFilters: [IsNull(item_replaced_id)" in lines
+
+
+def test_window_check_catches_unpartitioned_windows(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    bad = spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    good = spark.range(5).withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    lines = lambda df: [ln for ln in _plan(df).splitlines() if "Window [" in ln]
+    assert all(ln.count("], [") < 2 for ln in lines(bad))
+    assert all(ln.count("], [") >= 2 for ln in lines(good))
+
+
+def test_forbidden_operator_names_are_the_ones_spark_prints(spark):
+    from pyspark.sql import functions as F
+
+    left, right = spark.range(3), spark.range(4).withColumnRenamed("id", "j")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "CartesianProduct" in _plan(left.crossJoin(right))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastNestedLoopJoin" in _plan(left.join(right, F.col("id") < F.col("j")))
+    plus_one = F.udf(lambda x: x + 1, "long")  # a row-at-a-time Python function, made up for the test
+    assert "BatchEvalPython" in _plan(left.select(plus_one("id")))
