@@ -18,6 +18,7 @@ from parcelmart import schemas
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -28,6 +29,7 @@ def ts_literal(value: datetime | str) -> Column:
 
 
 def date_literal(value: date | datetime | str) -> Column:
+    """A date literal."""
     if isinstance(value, datetime):
         value = value.date()
     return F.lit(str(value)).cast("date")

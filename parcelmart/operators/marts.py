@@ -77,6 +77,7 @@ def store_cities(stores: DataFrame) -> DataFrame:
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on key columns where NULL matches NULL (group keys may be NULL)."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None

@@ -15,38 +15,47 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension from the extract: one phone per user (latest row wins)."""
     return normalize.extract_users(_raw(spark, folder))
 
 
 def extract_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Store dimension from the extract: one address per store (latest row wins)."""
     return normalize.extract_stores(_raw(spark, folder))
 
 
 def extract_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Item dimension from the extract: one title and category per item, from one row."""
     return normalize.extract_items(_raw(spark, folder))
 
 
 def extract_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier dimension from the extract: one phone per courier (latest row wins)."""
     return normalize.extract_drivers(_raw(spark, folder))
 
 
 def extract_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders from the extract: each order's latest row, canonical payment type, zero defaults."""
     return normalize.extract_orders(_raw(spark, folder))
 
 
 def extract_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines from the extract: quantities summed and prices averaged per order and item."""
     return normalize.extract_order_items(_raw(spark, folder))
 
 
 def extract_delivery_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier history from the extract: take and release times and final courier per order."""
     return normalize.extract_delivery_history(_raw(spark, folder))
 
 
 def courier_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct courier assignment tuples of the extract, without release times."""
     return normalize.courier_assignments(_raw(spark, folder))
 
 
 def split_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct order rows of the extract, unchanged, as the direct raw-to-mart path keeps them."""
     return normalize.split_distinct_orders(_raw(spark, folder))
 
 
@@ -77,6 +86,7 @@ def raw_to_basic_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]
 
 
 def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of payment spellings: canonical type, rows and orders per raw value."""
     return operations.payment_type_mix(_raw(spark, folder))
 
 
@@ -136,5 +146,6 @@ def validate_raw_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Any Parquet table of the folder, as stored."""
     return read_parquet_table(spark, folder, name)
 

@@ -137,6 +137,7 @@ def profile_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 
 def profile_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, sizes, row counts and column names of the folder's extract."""
     return profile_dataset(spark, table_path(folder, "deliveries_raw"))
 
 

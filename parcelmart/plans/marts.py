@@ -59,54 +59,66 @@ def product_sales_daily_v1(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_popularity_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and monthly popularity ranks of each item within its store."""
     return marts.item_popularity_ranks(product_sales_daily(spark, folder))
 
 
 def orders_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly store view over the daily order mart."""
     return marts.orders_monthly(orders_daily(spark, folder))
 
 
 def product_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly item view over the daily product mart."""
     return marts.product_sales_monthly(product_sales_daily(spark, folder))
 
 
 def top_products_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's items ranked within a month by units and by turnover."""
     return marts.top_products_monthly(product_sales_monthly(spark, folder))
 
 
 def orders_recent(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts per day, delivery city and store over the trailing 30 days."""
     w = read_warehouse(spark, folder)
     return marts.orders_recent(w.orders)
 
 
 def product_sales_recent(spark: SparkSession, folder: str) -> DataFrame:
+    """Item units per day, delivery city and store over the trailing 30 days."""
     w = read_warehouse(spark, folder)
     return marts.product_sales_recent(w.orders, w.order_items, w.items)
 
 
 def order_financials(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-order turnover, revenue and profit under the mart's money rules."""
     w = read_warehouse(spark, folder)
     return marts.order_financials(w.orders, w.order_items)
 
 
 def store_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store with the city named in its address."""
     return marts.store_cities(read_warehouse(spark, folder).stores)
 
 
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per order: phone, store, time, payment, delivery cost and basket."""
     w = read_warehouse(spark, folder)
     return reports.order_summary(w.orders, w.users, w.stores, w.order_items)
 
 
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The five newest order summaries."""
     return reports.latest_orders(order_summary(spark, folder))
 
 
 def daily_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten daily best-seller rows of the product mart, earliest days first."""
     return reports.daily_best_sellers(product_sales_daily(spark, folder))
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each warehouse table, as the post-load report prints it."""
     from parcelmart.schemas import WAREHOUSE_TABLES
     from parcelmart.sources.extract import read_parquet_table
     return reports.table_counts({stored: read_parquet_table(spark, folder, stored)
@@ -114,41 +126,50 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and date range of each daily mart."""
     return reports.mart_coverage(orders_daily(spark, folder), product_sales_daily(spark, folder))
 
 
 def orders_mart_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row profile of the daily order mart."""
     return reports.orders_mart_profile(orders_daily(spark, folder))
 
 
 def product_mart_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row profile of the daily product mart."""
     return reports.product_mart_profile(product_sales_daily(spark, folder))
 
 
 def cancellation_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellations per day, store and stated reason."""
     return operations.cancellation_reasons_daily(read_warehouse(spark, folder).orders)
 
 
 def courier_daily_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders taken and finished, stores and busy minutes per courier and day."""
     w = read_warehouse(spark, folder)
     return operations.courier_daily_workload(w.delivery_history, w.orders)
 
 
 def delivery_time_by_store_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery speed per store and day."""
     return operations.delivery_time_by_store_day(read_warehouse(spark, folder).orders)
 
 
 def item_replacements(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each item is swapped for another."""
     w = read_warehouse(spark, folder)
     return operations.item_replacements(w.order_items, w.orders)
 
 
 def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, paid orders, first and last order, stores and revenue per customer."""
     w = read_warehouse(spark, folder)
     return operations.customer_order_history(w.orders, w.order_items)
 
 
 def delivery_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and customers per cleaned delivery city."""
     return operations.delivery_cities(read_warehouse(spark, folder).orders)
 
 

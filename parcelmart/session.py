@@ -51,4 +51,5 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def new_run_token() -> str:
+    """A short random token for temporary names."""
     return uuid.uuid4().hex[:12]

@@ -12,10 +12,12 @@ from parcelmart import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a table's Parquet file in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of a folder as stored."""
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -69,6 +69,7 @@ class _FS:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a completely written table."""
     fs = _FS(spark, path)
     return fs.exists(f"{path}/{SUCCESS_MARKER}")
 
@@ -142,6 +143,7 @@ def current_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the version of a table its newest pointer names."""
     return spark.read.parquet(current_path(spark, root, name))
 
 
