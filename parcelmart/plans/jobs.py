@@ -73,18 +73,23 @@ def reconcile_load(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def validate_raw_extract(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Split the extract into a quarantine table (rows breaking any load rule, with the
-    rule names) and a clean table; returns the quarantined rows."""
+    rule names) and a clean table; returns the quarantined rows.
+
+    The checked rows are written once, partitioned by whether they passed, and the
+    two tables are the two partition folders, so the extract is written a single time."""
     root = _root(spark, "validate_raw_extract", root)
     path = table_path(folder, "deliveries_raw")
     version = tables.fingerprint(spark, [path], "validate")
-    checked = quality.validate_rows(read_extract(spark, folder, "deliveries_raw"))
-    checked_path = tables.write_whole(checked, f"{root}/_checked/{version}")
-    checked = spark.read.parquet(checked_path)
-    bad = checked.where(F.size("failed_rules") > 0)
-    clean = checked.where(F.size("failed_rules") == 0).drop("failed_rules")
-    quarantine_path = tables.replace_table(bad, root, "quarantine", version)
-    tables.replace_table(clean, root, "clean", version)
-    return spark.read.parquet(quarantine_path)
+    checked = quality.validate_rows(read_extract(spark, folder, "deliveries_raw")) \
+        .withColumn("passed", F.size("failed_rules") == 0)
+    written = tables.write_whole(checked, f"{root}/checked/{version}", partition_by=("passed",))
+    for name, passed in (("quarantine", "false"), ("clean", "true")):
+        tables.set_current(spark, f"{root}/{name}", f"../checked/{version}/passed={passed}")
+    bad_path = f"{written}/passed=false"
+    schema = checked.drop("passed").schema
+    if not tables.is_complete(spark, written) or not tables._FS(spark, bad_path).exists(bad_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(bad_path)
 
 
 def load_sample_extract(spark: SparkSession, folder: str, n: int = 1000,

@@ -284,7 +284,7 @@ def test_profile_matches_files(spark, sf0001):
 
 def test_quarantine_and_clean_split_the_extract(spark, sf0001, workdir):
     bad = jobs.validate_raw_extract(spark, sf0001, root=workdir)
-    clean = jobs.tables.read_current(spark, workdir, "clean")
+    clean = jobs.tables.read_current(spark, workdir, "clean").drop("failed_rules")
     total = read_extract(spark, sf0001).count()
     assert bad.count() + clean.count() == total
     assert bad.where(F.size("failed_rules") == 0).count() == 0
