@@ -295,3 +295,10 @@ def test_repeated_append_adds_nothing(spark, sf0001, workdir):
     second = jobs.append_extract_batch(spark, sf0001, root=workdir).count()
     expected = read_extract(spark, sf0001).count() + read_extract(spark, sf0001, "delivery_updates").count()
     assert first == second == expected
+
+
+def test_raw_to_basic_marts_equals_the_two_basic_queries(spark, sf0001):
+    both = extract.raw_to_basic_marts(spark, sf0001)
+    for name in ("orders_daily_basic", "product_sales_basic"):
+        want = getattr(extract, name)(spark, sf0001)
+        assert both[name].exceptAll(want).count() == 0 and want.exceptAll(both[name]).count() == 0
