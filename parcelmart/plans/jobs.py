@@ -76,7 +76,8 @@ def validate_raw_extract(spark: SparkSession, folder: str, root: str | None = No
     rule names) and a clean table; returns the quarantined rows.
 
     The checked rows are written once, partitioned by whether they passed, and the
-    two tables are the two partition folders, so the extract is written a single time."""
+    two tables are the two partition folders, so the extract is written a single time.
+    The clean table therefore also carries ``failed_rules``, always empty there."""
     root = _root(spark, "validate_raw_extract", root)
     path = table_path(folder, "deliveries_raw")
     version = tables.fingerprint(spark, [path], "validate")
