@@ -478,9 +478,13 @@ def run_warehouse(spark: SparkSession, folder: str, run_ts: datetime = schemas.D
                             written["stores"], run_ts)
     psd = marts.product_sales_daily(written["order_items"], written["items"], written["orders"],
                                     written["stores"], run_ts)
-    mart_tables = {}
-    for name, df in (("orders_daily", od), ("product_sales_daily", psd)):
-        mart_tables[name] = write_mart(df, f"{run_dir}/{name}", name)
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = {name: pool.submit(write_mart, df, f"{run_dir}/{name}", name)
+                   for name, df in (("orders_daily", od), ("product_sales_daily", psd))}
+        mart_tables = {name: f.result() for name, f in futures.items()}
+    for name in mart_tables:
         _maybe_stop(stop_after, name)
     publish_version(spark, root, version)
     return _count_report({"staging": staged, **written, **mart_tables})
