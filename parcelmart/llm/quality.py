@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -68,6 +69,12 @@ class Features:
         return (np.concatenate([one, two, again]) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def _features() -> Features:
+    """One per Python worker, so that later tasks profit from the words already hashed."""
+    return Features()
+
+
 def vector(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct slots with their values: ``SCALE`` times their share of the text's n-grams."""
     at, n = np.unique(slots, return_counts=True)
@@ -101,7 +108,7 @@ def train(labelled: DataFrame, params: Training = Training()) -> np.ndarray:
               .orderBy("rank", "doc_id").limit(params.max_rows))
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        features, rows = Features(), rows.sort_values(["rank", "doc_id"])
+        features, rows = _features(), rows.sort_values(["rank", "doc_id"])
         w = ftrl([(*vector(features(t)), float(y)) for t, y in zip(rows["text"], rows["label"])], params)
         used = np.flatnonzero(w)
         return pd.DataFrame({"rows": [len(rows)], "slots": [used], "weights": [w[used]]})
@@ -120,7 +127,7 @@ def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))  # SLOTS numbers
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features, w = Features(), shared.value
+        features, w = _features(), shared.value
         for b in batches:
             # The mean weight of the n-grams is the dot product with the text's vector.
             sums = SCALE * np.array([w[at].mean() for at in map(features, b["text"])], float)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -20,6 +21,10 @@ from tokenizers import AddedToken, Tokenizer
 #: How byte-level BPE splits a text before merging (published with the vocabulary).
 PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
              r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: The vocabulary writes a byte as the character of its own number where that one is visible, and
+#: the others as characters from 256 on, in order.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 #: Pre-tokens whose length a task remembers, and how long they may be; bounds its memory.
 REMEMBERED, REMEMBERED_CHARS = 500_000, 100
 
@@ -43,6 +48,7 @@ class Counter:
         names = sorted((t.content for t in added), key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, names))) if names else None
         self._find, self._whole, self._tokenizer = regex.compile(PRE_TOKEN).findall, whole, tokenizer
+        self._merge = tokenizer.model.tokenize
         self._more: dict[str, int] = {}
         self._same: set[str] = set()
         self._odd: set[str] = set()
@@ -68,8 +74,8 @@ class Counter:
     def _plain(self, text: str) -> int:
         found, whole, more = self._find(text), self._whole, self._more
         rest = [x for x in found if x not in whole]
-        new = list({x for x in rest if x not in more})
-        lengths = {x: len(c.ids) - 1 for x, c in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False))}
+        lengths = {x: len(self._merge(x.encode().decode("latin-1").translate(BYTE_NAMES))) - 1
+                   for x in set(rest).difference(more)}
         total = len(found) + sum([more[x] if x in more else lengths[x] for x in rest])
         if len(more) > REMEMBERED:
             more.clear()
@@ -77,6 +83,12 @@ class Counter:
         return total
 
 
+@lru_cache(maxsize=1)
+def _counter(model: str, whole: frozenset[str]) -> Counter:
+    """One counter per Python worker, so that later tasks profit from what earlier ones merged."""
+    return Counter(Tokenizer.from_str(model), whole)
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row. A null text counts as empty;
     the name of a special token inside a text is one token, as the tokenizer has it by default."""
@@ -86,8 +98,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        model, whole = shared.value
-        count = Counter(Tokenizer.from_str(model), whole)
+        count = _counter(*shared.value)
         for b in batches:
             yield pd.DataFrame({"doc_id": b["doc_id"], "n_bytes": b["n_bytes"], "n_tokens": [count(t) for t in b["text"]]})
 
