@@ -190,6 +190,7 @@ def _aligned(texts: pd.Series, t: _Triples, seeds: dict, known: np.ndarray, simi
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """The given rows, all columns as they are, without those that contain a copied test item."""
+    """The given rows, all columns as they are, without those that contain a copied test item.
+    Rows without an id stay."""
     found = contaminated(docs, benchmark, similarity, id_col, text_col).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(found, docs[id_col].eqNullSafe(F.col("_leak")), "left_anti")
+    return docs.join(found, docs[id_col] == F.col("_leak"), "left_anti")

@@ -12,14 +12,14 @@ labelled texts, and the weights of all learners are averaged.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 18
@@ -122,19 +122,19 @@ def train(labelled: DataFrame, params: Training = Training()) -> np.ndarray:
     return total / max(rows, 1)
 
 
-def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) for every row; a null text scores like an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))  # SLOTS numbers
+def scorer(spark: SparkSession, weights: np.ndarray) -> Callable[[Column], Column]:
+    """A column function from a text to its score (0 to 1); a null text scores like an empty one."""
+    shared = spark.sparkContext.broadcast(weights.astype(np.float32))  # SLOTS numbers
 
-    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         features, w = _features(), shared.value
-        for b in batches:
-            # The mean weight of the n-grams is the dot product with the text's vector.
-            sums = SCALE * np.array([w[at].mean() for at in map(features, b["text"])], float)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": 1 / (1 + np.exp(-np.clip(sums, -35, 35)))})
+        for texts in batches:
+            # The mean weight of the n-grams is, up to SCALE, the dot product with the text's vector.
+            sums = SCALE * np.array([w[at].mean() for at in map(features, texts)], float)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
 
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return source.mapInPandas(of, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, score double")
+    return score
 
 
 def held_out(doc_id: Column) -> Column:

@@ -11,7 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.llm import decontamination, exact_dedup, quality, sharding, simhash, token_counts
+from parcelmart.llm import (
+    chat, decontamination, exact_dedup, licenses, pieces, quality, sharding, simhash, token_counts,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,21 +44,40 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
-def quality_weights(spark: SparkSession, folder: str) -> np.ndarray:
+def quality_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights of the quality classifier, learned from the labelled documents not held out."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    return quality.train(docs.join(labels.where(~quality.held_out(F.col("doc_id"))), "doc_id"))
+    known = labels.where(~quality.held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    return quality.train(docs.select("doc_id", "text").join(known, "doc_id"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; 0.3 or more counts as good. One document in five is held out
     of training, so that accuracy can be measured on it."""
-    scored = quality.score(_table(spark, folder, "documents"), quality_weights(spark, folder))
-    return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    docs = _table(spark, folder, "documents")
+    score = quality.scorer(spark, quality_weights(docs, _table(spark, folder, "labels")))
+    scored = docs.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, whole or edited, with the share of its words found."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence sentences and licences found in every document."""
+    return licenses.scan(_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's pieces, and whether decoding restores the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    whole = pieces.decode(pieces.encode(docs, model), model)
+    return whole.select("doc_id", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
+                        F.coalesce(F.col("text"), F.lit("")).eqNullSafe(F.col("decoded")).alias("restored"))
+
+
+def rotated_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered once from the view of each participant, with training masks."""
+    return chat.rotate_perspectives(_table(spark, folder, "conversations"), speaker_col="role")

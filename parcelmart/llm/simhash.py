@@ -276,3 +276,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     members = rooted.join(smallest, "root").select("fp", "component_id").checkpoint()
     return marked.join(members, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The given rows, all columns as they are, with only the smallest id left of each group of near
+    duplicates. Rows without an id stay."""
+    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
+    gone = found.where("doc_id != component_id").select(F.col("doc_id").alias("_gone"))
+    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
