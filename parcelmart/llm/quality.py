@@ -36,7 +36,7 @@ class Training:
     """``max_rows``: labelled texts used at most, chosen by a hash of their id. ``learners``:
     tasks that train side by side. The rest are the rates and penalties of the updates."""
 
-    max_rows: int = 16_000
+    max_rows: int = 8_000
     learners: int = 4
     passes: int = 4
     alpha: float = 3.0
@@ -100,15 +100,18 @@ def ftrl(examples: list[tuple[np.ndarray, np.ndarray, float]], p: Training) -> n
     return weights(slice(None))
 
 
-def train(labelled: DataFrame, params: Training = Training()) -> np.ndarray:
-    """Weights learned from rows ``doc_id``, ``text``, ``label`` (0 or 1); rows without a label are
-    left out. Without any labelled row all weights are zero, so every score is 0.5."""
+def train(docs: DataFrame, labels: DataFrame, params: Training = Training()) -> np.ndarray:
+    """Weights learned from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``,
+    ``label``: 0 or 1) marks; null labels are left out. Without any labelled text all weights are
+    zero, so every score is 0.5."""
     rank = F.xxhash64(F.col("doc_id").cast("string"), F.lit("train"))
-    chosen = (labelled.where("label is not null").select("doc_id", "label", rank.alias("rank"), "text")
-              .orderBy("rank", "doc_id").limit(params.max_rows))
+    chosen = (labels.where("label is not null").select("doc_id", "label", rank.alias("rank"))
+              .orderBy("rank", "doc_id", "label").limit(params.max_rows))
+    # Bounded by max_rows, so only the chosen texts ever move.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        features, rows = _features(), rows.sort_values(["rank", "doc_id"])
+        features, rows = _features(), rows.sort_values(["rank", "doc_id", "label"])
         w = ftrl([(*vector(features(t)), float(y)) for t, y in zip(rows["text"], rows["label"])], params)
         used = np.flatnonzero(w)
         return pd.DataFrame({"rows": [len(rows)], "slots": [used], "weights": [w[used]]})

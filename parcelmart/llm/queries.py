@@ -47,7 +47,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights of the quality classifier, learned from the labelled documents not held out."""
     known = labels.where(~quality.held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    return quality.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return quality.train(docs, known)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
