@@ -58,12 +58,17 @@ class Codec:
         self._behind = np.char.add(self._pieces, "\U0010ffff")  # sorts behind all that begins with the piece
         self._lengths = np.char.str_len(self._pieces)
         self._longest = int(self._lengths.max())
-        self._byte = {int(p[3:5], 16): k for k, (p, _, kind) in enumerate(model) if kind == kinds.BYTE}
-        back = {k: b for b, k in self._byte.items()}
+        back = {k: int(p[3:5], 16) for k, (p, _, kind) in enumerate(model) if kind == kinds.BYTE}
+        self._byte = np.array(sorted(back, key=back.get))
         self._bytes = [bytes([back[k]]) if k in back else b"" if kind == kinds.CONTROL else p.replace(SPACE, " ").encode()
                        for k, (p, _, kind) in enumerate(model)]
-        self._chunks: dict[str, tuple[int, ...]] = {}
         self._fits: dict[int, bool] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Number of each chunk met; its piece ids lie together in one array.
+        self._chunks: dict[str, int] = {}
+        self._flat, self._count, self._first = np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64)
 
     def _merged(self, text: str) -> list[str]:
         """A short text after all merges, best score first and leftmost among equals."""
@@ -91,8 +96,8 @@ class Codec:
             fits[k] = fit
         return fits[at]
 
-    def _learn(self, chunks: list[str]) -> dict[str, tuple[int, ...]]:
-        """Pieces of each chunk, from one index over all of them."""
+    def _learn(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all chunks in a row, and how many belong to each, from one index over all."""
         size = np.array([len(c) for c in chunks])
         start = np.cumsum(size) - size
         text = np.frombuffer("".join(chunks).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -134,35 +139,52 @@ class Codec:
             ok[known] = self._fit(np.where(before[known] == UNKNOWN, START, before[known]), p[known])
             last[end[a:b][ok]], came[end[a:b][ok]] = p[ok], begin[a:b][ok]
 
-        out, last, came = {}, last.tolist(), came.tolist()
-        for k, (c, s, n) in enumerate(zip(chunks, start.tolist(), size.tolist())):
-            at, ids = s + k + n, []
-            while at > s + k:
-                if last[at] == UNKNOWN:
-                    ids.extend(self._byte[b] for b in reversed(c[at - s - k - 1].encode("utf-8", "surrogatepass")))
-                else:
-                    ids.append(last[at])
-                at = came[at]
-            out[c] = tuple(reversed(ids))
-        return out
+        # Back from the end of every chunk at once, along the edges taken.
+        first, at, path = start + np.arange(len(chunks)), start + size + np.arange(len(chunks)), np.zeros(len(last), bool)
+        while len(at):
+            path[at] = True
+            at = came[at]
+            at = at[last[at] != START]
+        places = np.flatnonzero(path)
+        ids, owner = last[places], np.searchsorted(first, places, "right") - 1
+        unknown = ids == UNKNOWN
+        code = text[places[unknown] - owner[unknown] - 1]
+        length = np.ones(len(ids), np.int64)
+        length[unknown] += (code > 0x7F).astype(int) + (code > 0x7FF) + (code > 0xFFFF)
+        ids, owner = np.repeat(ids, length), np.repeat(owner, length)
+        spelled = code.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        ids[ids == UNKNOWN] = self._byte[np.frombuffer(spelled, np.uint8)]
+        return ids, np.bincount(owner, minlength=len(chunks))
+
+    def _remember(self, chunks: list[str]) -> None:
+        ids, count = self._learn(chunks)
+        known = len(self._chunks)
+        self._chunks.update(zip(chunks, range(known, known + len(chunks))))
+        self._flat = np.concatenate([self._flat, ids.astype(np.int32)])
+        self._count = np.concatenate([self._count, count.astype(np.int32)])
+        self._first = np.cumsum(self._count, dtype=np.int64) - self._count
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and how many belong to each text."""
         split = [CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self._chunks) > REMEMBERED:
-            self._chunks.clear()
-        new = sorted(set(chain.from_iterable(split)).difference(self._chunks))
-        known, some, count = self._chunks, [], 0
-        for c in new:
+        new = set(chain.from_iterable(split)).difference(self._chunks)
+        if len(self._chunks) + len(new) > REMEMBERED:
+            self._forget()
+            new = set(chain.from_iterable(split))
+        some, count = [], 0
+        for c in sorted(new):
             some.append(c)
             count += len(c)
             if count >= INDEXED:
-                known.update(self._learn(some))
+                self._remember(some)
                 some, count = [], 0
         if some:
-            known.update(self._learn(some))
-        ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, chunks)), np.int32) for chunks in split]
-        return np.concatenate([np.empty(0, np.int32), *ids]), np.array([len(x) for x in ids], np.int64)
+            self._remember(some)
+        chunk = np.fromiter(map(self._chunks.__getitem__, chain.from_iterable(split)), np.int64)
+        count = self._count[chunk]
+        ids = self._flat[np.repeat(self._first[chunk] - (np.cumsum(count) - count), count) + np.arange(count.sum())]
+        ends = np.r_[0, np.cumsum(count)][np.cumsum([0, *map(len, split)])]
+        return ids, np.diff(ends)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding puts in front."""
