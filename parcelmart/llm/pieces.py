@@ -20,13 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"  # how a model writes a space
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Chunks and pairs of pieces whose result a worker remembers; bounds its memory.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Characters indexed at once.
 INDEXED = 250_000
 UNKNOWN, START, NONE = -1, -2, -3
@@ -199,8 +199,9 @@ def _codec(model: tuple) -> Codec:
 
 
 def encode(docs: DataFrame, model_file: str, text_col: str = "text", into: str = "pieces") -> DataFrame:
-    """The given rows with the piece ids of their text as ``into`` (replacing a column of that
-    name). A null or empty text has no pieces."""
+    """The given rows with the piece ids of their text as ``into`` and, as ``restored``, whether
+    decoding them gives the text back (both replace columns of that name). A null or empty text
+    has no pieces. Only a text that itself holds the mark a model uses for spaces isn't restored."""
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model_file))  # bounded by the vocabulary
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,13 +209,16 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", into: str =
         for b in batches:
             for at in range(0, b.num_rows, 1000):
                 part = b.slice(at, 1000)
-                ids, count = codec.encode(part.column("_text").to_pylist())
-                pieces = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(count)].astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pieces], [*part.schema.names[:-1], into])
-
-    rest = docs.drop(into)
-    source = rest.withColumn("_text", F.col(text_col)) if text_col != into else docs.select("*", F.col(into).alias("_text")).drop(into)
-    return source.mapInArrow(of, source.drop("_text").schema.add(into, ArrayType(IntegerType())))
+                texts = part.column("_text").to_pylist()
+                ids, count = codec.encode(texts)
+                ends = np.r_[0, np.cumsum(count)]
+                same = [codec.decode(ids[a:b]) == (t or "") for t, a, b in zip(texts, ends, ends[1:])]
+                pieces = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pieces, pa.array(same, pa.bool_())],
+                                                 [*part.schema.names[:-1], into, "restored"])
+
+    source = docs.withColumn("_text", F.col(text_col)).drop(into, "restored")
+    return source.mapInArrow(of, source.drop("_text").schema.add(into, ArrayType(IntegerType())).add("restored", BooleanType()))
 
 
 def decode(encoded: DataFrame, model_file: str, pieces_col: str = "pieces", into: str = "decoded") -> DataFrame:

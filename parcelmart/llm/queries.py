@@ -72,10 +72,9 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and checksum of every document's pieces, and whether decoding restores the text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    whole = pieces.decode(pieces.encode(docs, model), model)
-    return whole.select("doc_id", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
-                        F.coalesce(F.col("text"), F.lit("")).eqNullSafe(F.col("decoded")).alias("restored"))
+    ids = _table(spark, folder, "documents").select("doc_id", "text")
+    return pieces.encode(ids, model).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "restored")
 
 
 def rotated_conversations(spark: SparkSession, folder: str) -> DataFrame:
