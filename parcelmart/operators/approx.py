@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_by_group(df: DataFrame, keys: list[str], value: str, rsd: float = 0.01,
-                             exact_below: int = 400) -> DataFrame:
+                             exact_below: int = 110) -> DataFrame:
     """Estimated distinct ``value`` per group; exact where the estimate is under
-    ``exact_below`` (so every group with a few hundred values or fewer is exact)."""
+    ``exact_below``, which leaves room for the estimate's error: groups of up to 100 are exact."""
     est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select(*keys)
     exact = (df.join(small, keys, "left_semi").groupBy(*keys)

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from parcelmart.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (smallest node id) for every node; ``edges`` has ``src``, ``dst``."""
     checkpoint_dir(nodes.sparkSession)
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so they settle
         from_neighbours = both.join(labels.withColumnRenamed("node", "dst"), "dst") \
             .select(F.col("src").alias("node"), "label")
         step = (labels.unionByName(from_neighbours).groupBy("node")
@@ -41,7 +41,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def courier_handoff_groups(delivery_history: DataFrame) -> DataFrame:

@@ -231,59 +231,31 @@ def orders_daily(
 
 # --- product_sales_daily ------------------------------------------------------------
 
-def _neg_day(d: Column) -> Column:
-    return -F.unix_date(d)
-
-
-def _winner_rows(winners: DataFrame, struct_col: str, flag_name: str, date_from: str | None) -> DataFrame:
-    sale_date = (F.col("sale_date") if date_from is None
-                 else F.date_from_unix_date(-F.col(f"{struct_col}.{date_from}")))
-    return winners.where(F.col(struct_col).isNotNull()).select(
-        sale_date.alias("sale_date"), "store_id",
-        (-F.col(f"{struct_col}.neg_item")).alias("item_id"),
-        F.lit(1).alias(flag_name))
-
-
 def seller_flags(daily: DataFrame, monthly_basis: str = "day_row") -> DataFrame:
-    """Best/worst seller flags for product-day rows keyed (sale_date, store_id, item_id).
-
-    Daily: within a store-day, order by ordered units descending, then item id;
-    the first row is top and the last worst. Monthly, ``day_row``: the same over
-    a store-month's item-day rows, ties then by date. Monthly, ``item_total``:
-    rows ordered by the item's monthly total instead of the day's units."""
-    q = F.col("total_ordered_quantity")
-    neg_item = -F.col("item_id")
-    day = daily.groupBy("sale_date", "store_id").agg(
-        F.max(F.struct(q.alias("q"), neg_item.alias("neg_item"))).alias("top"),
-        F.min(F.struct(q.alias("q"), neg_item.alias("neg_item"))).alias("worst"))
-    parts = [_winner_rows(day, "top", "is_daily_top_product", None),
-             _winner_rows(day, "worst", "is_daily_worst_product", None)]
-    month_keys = [F.year("sale_date").alias("y"), F.month("sale_date").alias("m"), F.col("store_id")]
+    """Add best/worst seller flags (0 or 1) to product-day rows.
+
+    Daily: within a store-day, order by ordered units descending, then item id; the first row
+    is top and the last worst. Monthly, ``day_row``: the same over a store-month's item-day
+    rows, ties then by date. Monthly, ``item_total``: rows ordered by the item's monthly total
+    instead of the day's units. A window holds a store-period's rows, which the item catalogue
+    bounds. Rows without a date form a period of their own."""
+    month = [F.year("sale_date"), F.month("sale_date"), F.col("store_id")]
     if monthly_basis == "day_row":
-        s = F.struct(q.alias("q"), neg_item.alias("neg_item"), _neg_day(F.col("sale_date")).alias("neg_day"))
-        month = daily.groupBy(*month_keys).agg(F.max(s).alias("top"), F.min(s).alias("worst"))
+        units = F.col("total_ordered_quantity")
     elif monthly_basis == "item_total":
-        items = daily.groupBy(*month_keys, "item_id").agg(
-            F.sum(q).alias("total"), F.min("sale_date").alias("first_day"),
-            F.max("sale_date").alias("last_day"))
-        t = F.col("total")
-        month = items.groupBy("y", "m", "store_id").agg(
-            F.max(F.struct(t.alias("q"), (-F.col("item_id")).alias("neg_item"),
-                           _neg_day(F.col("first_day")).alias("neg_day"))).alias("top"),
-            F.min(F.struct(t.alias("q"), (-F.col("item_id")).alias("neg_item"),
-                           _neg_day(F.col("last_day")).alias("neg_day"))).alias("worst"))
+        units = F.sum("total_ordered_quantity").over(Window.partitionBy(*month, "item_id"))
     else:
         raise ValueError(f"unknown monthly basis {monthly_basis!r}")
-    parts += [_winner_rows(month, "top", "is_monthly_top_product", "neg_day"),
-              _winner_rows(month, "worst", "is_monthly_worst_product", "neg_day")]
-    names = ["is_daily_top_product", "is_daily_worst_product",
-             "is_monthly_top_product", "is_monthly_worst_product"]
-    unioned = None
-    for p in parts:
-        p = p.select("sale_date", "store_id", "item_id",
-                     *[(F.col(n) if n in p.columns else F.lit(0)).alias(n) for n in names])
-        unioned = p if unioned is None else unioned.unionByName(p)
-    return unioned.groupBy("sale_date", "store_id", "item_id").agg(*[F.max(n).alias(n) for n in names])
+    out = daily.withColumn("_month_units", units)
+    periods = {"daily": (["sale_date", "store_id"], "total_ordered_quantity", ["item_id"]),
+               "monthly": (month, "_month_units", ["item_id", "sale_date"])}
+    for period, (keys, by, ties) in periods.items():
+        best_first = [F.col(by).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties]]
+        worst_first = [F.col(by).asc_nulls_first(), *[F.col(c).desc_nulls_first() for c in ties]]
+        for kind, order in (("top", best_first), ("worst", worst_first)):
+            place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+            out = out.withColumn(f"is_{period}_{kind}_product", (place == 1).cast("int"))
+    return out.drop("_month_units")
 
 
 def daily_product_metrics(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -325,13 +297,12 @@ def product_sales_daily(
 ) -> DataFrame:
     """The daily product mart per store and item (unreplaced lines only)."""
     daily = daily_product_metrics(exclude_replaced(order_items), orders)
-    flags = seller_flags(daily, monthly_basis)
-    with_flags = daily.join(flags, ["sale_date", "store_id", "item_id"], "left")
-    enriched = (with_flags
+    # Flags go to rows that the mart shows, so items and stores are joined first.
+    enriched = (daily
                 .join(items.select("item_id", "item_title", F.col("item_category").alias("category")),
                       "item_id")
                 .join(store_cities(stores).select("store_id", "city"), "store_id"))
-    return enriched.select(
+    return seller_flags(enriched, monthly_basis).select(
         F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"),
         "sale_date", "city", "store_id", "item_id", "item_title", "category",
         "total_ordered_quantity", "total_canceled_quantity", "orders_with_item",
@@ -339,9 +310,8 @@ def product_sales_daily(
         money(from_x100(F.col("turnover_x100"))).alias("item_turnover"),
         cancel_rate(F.col("total_canceled_quantity"), F.col("total_ordered_quantity"))
         .alias("cancel_rate"),
-        *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in
-          ("is_daily_top_product", "is_daily_worst_product",
-           "is_monthly_top_product", "is_monthly_worst_product")],
+        "is_daily_top_product", "is_daily_worst_product",
+        "is_monthly_top_product", "is_monthly_worst_product",
         ts_literal(run_ts).alias("created_at"),
     )
 

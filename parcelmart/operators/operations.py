@@ -143,23 +143,24 @@ def store_hourly_load(orders: DataFrame) -> DataFrame:
 
 
 def courier_peak_load(delivery_history: DataFrame) -> DataFrame:
-    """Per courier and day of assignment: assignments, and the most orders the courier
-    held at the same time. Each assignment is the half-open interval from take to
-    release (assignments not yet released are left out of the peak); a sweep over the
-    courier-day's take and release events keeps a running count, so no two intervals
-    are ever paired. A window holds one courier-day's events."""
+    """Per courier and day of assignment: assignments, and the most orders the courier held at
+    the same time that day, those still held and those carried over midnight included. Each
+    assignment is the half-open interval from take to release; a sweep over the courier's take
+    and release events keeps a running count, so no two intervals are ever paired."""
     a = (delivery_history.where(F.col("driver_id").isNotNull() & F.col("assigned_at").isNotNull())
-         .groupBy("order_id", "driver_id", "assigned_at").agg(F.max("removed_at").alias("removed_at"))
-         .withColumn("work_date", F.to_date("assigned_at")))
-    counts = a.groupBy("driver_id", "work_date").agg(F.count(F.lit(1)).alias("assignments"))
-    closed = a.where(F.col("removed_at").isNotNull() & (F.col("removed_at") >= F.col("assigned_at")))
-    events = closed.select("driver_id", "work_date", F.col("assigned_at").alias("t"), F.lit(1).alias("delta")) \
-        .unionByName(closed.select("driver_id", "work_date", F.col("removed_at").alias("t"),
-                                   F.lit(-1).alias("delta")))
-    sweep = Window.partitionBy("driver_id", "work_date").orderBy("t", "delta") \
+         .groupBy("order_id", "driver_id", "assigned_at").agg(F.max("removed_at").alias("removed_at")))
+    counts = (a.groupBy("driver_id", F.to_date("assigned_at").alias("work_date"))
+              .agg(F.count(F.lit(1)).alias("assignments")))
+    held = a.where(F.col("removed_at").isNull() | (F.col("removed_at") >= F.col("assigned_at")))
+    events = held.select("driver_id", F.inline(F.array(
+        F.struct(F.col("assigned_at").alias("t"), F.lit(1).alias("delta")),
+        F.struct(F.col("removed_at").alias("t"), F.lit(-1).alias("delta"))))).where(F.col("t").isNotNull())
+    sweep = Window.partitionBy("driver_id").orderBy("t", "delta") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # What was held just before an event counts too: the day may begin with more than it ends with.
     peaks = (events.withColumn("open", F.sum("delta").over(sweep))
-             .groupBy("driver_id", "work_date").agg(F.max("open").cast("bigint").alias("peak_concurrent")))
+             .groupBy("driver_id", F.to_date("t").alias("work_date"))
+             .agg(F.max(F.greatest(F.col("open"), F.col("open") - F.col("delta"))).cast("bigint").alias("peak_concurrent")))
     return (counts.join(peaks, ["driver_id", "work_date"], "left")
             .select("driver_id", "work_date", "assignments",
                     F.coalesce("peak_concurrent", F.lit(0).cast("bigint")).alias("peak_concurrent")))

@@ -106,10 +106,10 @@ def row_rule_violations(tables: dict[str, DataFrame],
     for table, table_rules in by_table.items():
         counts = tables[table].agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(rule)
                                      for rule, cond in table_rules])
-        for rule, _ in table_rules:
-            part = counts.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule_name"),
-                                 F.col(rule).alias("violating_rows"))
-            out = part if out is None else out.unionByName(part)
+        part = counts.select(F.inline(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule_name"),
+                     F.col(rule).alias("violating_rows")) for rule, _ in table_rules])))
+        out = part if out is None else out.unionByName(part)
     return out
 
 

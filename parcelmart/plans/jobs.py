@@ -123,10 +123,11 @@ def tsv_round_trip(spark: SparkSession, folder: str, root: str | None = None) ->
 def append_extract_batch(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Staging built from the first extract, then the next day's extract appended as a
     new batch; existing batches are never rewritten and a repeated append is a no-op."""
-    table_dir = f"{_root(spark, 'append_extract_batch', root)}/staging"
+    # Each folder has a staging table of its own, so that extracts of different sources never mix.
+    table_dir = f"{_root(spark, 'append_extract_batch', root)}/{tables.path_id(folder)}/staging"
     for name in ("deliveries_raw", "delivery_updates"):
         path = table_path(folder, name)
-        batch = f"{name}-{tables.fingerprint(spark, [path])}"
+        batch = f"{name}-{tables.extract_id(spark, path)}"
         tables.append_batch(read_extract(spark, folder, name), table_dir, batch)
     return spark.read.parquet(table_dir).drop("batch")
 
@@ -280,8 +281,8 @@ def build_normalized(raw: DataFrame, existing: dict[str, DataFrame],
 
 
 def integrity_reports(layer: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Key, required-value and reference checks of a normalized layer (range and domain
-    rules are reported separately by ``quality.row_rule_violations``)."""
+    """Key, required-value and reference checks of a normalized layer, and of its
+    range, domain and length rules."""
     dup = quality.duplicate_key_counts(
         [(name, layer[name], list(schemas.NORMALIZED_KEYS[name])) for name in LAYER_TABLES]
         + [("order_items", layer["order_items"], ["order_id", "item_id"])])
@@ -293,6 +294,8 @@ def integrity_reports(layer: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "delivery_history": ["order_id", "driver_id", "assigned_at"],
     }
     rules = [(t, f"null_{c}", F.col(c).isNull()) for t, cols in required.items() for c in cols]
+    stated = {(table, rule) for table, rule, _ in rules}
+    rules += [r for r in quality.normalized_row_rules() if r[:2] not in stated]
     return {
         "duplicate_keys": dup,
         "row_rules": quality.row_rule_violations(layer, rules),
@@ -390,16 +393,15 @@ def normalize_insert_only(spark: SparkSession, folder: str, run_ts: datetime = s
 
     The warehouse snapshot is the first batch of each table; the extract's new
     keys go in a batch named after the extract, so loading it again adds nothing."""
-    root = _root(spark, "normalize_insert_only", root)
+    root = f"{_root(spark, 'normalize_insert_only', root)}/{tables.path_id(folder)}"
     base = read_warehouse(spark, folder).as_dict()
     raw = read_extract(spark, folder, "deliveries_raw")
-    batch_id = tables.fingerprint(spark, [table_path(folder, "deliveries_raw")], _stamp(run_ts))
-    base_id = tables.fingerprint(spark, [table_path(folder, s) for s in schemas.WAREHOUSE_TABLES.values()])
+    batch_id = tables.extract_id(spark, table_path(folder, "deliveries_raw"))
     stamp = ts_literal(run_ts)
     out = {}
     for name in LAYER_TABLES:
         table_dir = f"{root}/{name}"
-        tables.append_batch(base[name], table_dir, f"base-{base_id}")
+        tables.append_batch(base[name], table_dir, "base")
         load_dir = f"{table_dir}/batch=load-{batch_id}"
         if not tables.is_complete(spark, load_dir):
             current = spark.read.parquet(table_dir).drop("batch")

@@ -22,8 +22,19 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 
 def read_raw(spark: SparkSession, path: str, schema: T.StructType = schemas.RAW_SCHEMA) -> DataFrame:
-    """Scan an extract with the fixed 25-column schema, matched by column name."""
-    return spark.read.schema(schema).parquet(path)
+    """Scan an extract with the fixed 25-column schema, matched by column name.
+
+    Some tools store ids and quantities with gaps as floating point; such columns are read as
+    stored and cast, NaN becoming NULL."""
+    stored = spark.read.parquet(path)
+    floating = {f.name for f in stored.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
+    if not floating:
+        return spark.read.schema(schema).parquet(path)
+    kinds = {f.name: f.dataType for f in schema.fields}
+    present = T.StructType([f if f.name not in floating else T.StructField(f.name, stored.schema[f.name].dataType)
+                            for f in schema.fields])
+    return spark.read.schema(present).parquet(path).select(*[
+        (F.when(~F.isnan(c), F.col(c)).cast(kinds[c]) if c in floating else F.col(c)).alias(c) for c in kinds])
 
 
 def conform_raw(df: DataFrame, schema: T.StructType = schemas.RAW_SCHEMA) -> DataFrame:

@@ -179,6 +179,35 @@ def register_table(spark: SparkSession, qualified_name: str, path: str,
         spark.sql(f"COMMENT ON TABLE {quoted} IS '{escaped}'")
 
 
+def _data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of each file of an input."""
+    fs, files = _FS(spark, path), []
+    for st in fs.fs.globStatus(fs.p(path)) or []:
+        if st.isDirectory():
+            it = fs.fs.listFiles(st.getPath(), True)
+            while it.hasNext():
+                f = it.next()
+                files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        else:
+            files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return sorted(files)
+
+
+def path_id(*paths: str) -> str:
+    """A short name for input paths, whatever they hold at the moment."""
+    import hashlib
+
+    return hashlib.sha1("\n".join(paths).encode()).hexdigest()[:16]
+
+
+def extract_id(spark: SparkSession, path: str) -> str:
+    """A short name for one delivered extract, from its files' paths and lengths.
+
+    Unlike ``fingerprint`` it survives upgrades of this library and touched files, so an
+    extract that was appended once is recognised for good."""
+    return path_id(*[f"{name}:{length}" for name, length, _ in _data_files(spark, path)])
+
+
 def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
     """A short, stable name for the current contents of some input paths.
 
@@ -188,18 +217,7 @@ def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
 
     digest = hashlib.sha1()
     for path in paths:
-        fs = _FS(spark, path)
-        statuses = fs.fs.globStatus(fs.p(path)) or []
-        files = []
-        for st in statuses:
-            if st.isDirectory():
-                it = fs.fs.listFiles(st.getPath(), True)
-                while it.hasNext():
-                    f = it.next()
-                    files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-            else:
-                files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-        for item in sorted(files):
+        for item in _data_files(spark, path):
             digest.update(repr(item).encode())
     for e in extra:
         digest.update(e.encode())

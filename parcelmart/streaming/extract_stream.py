@@ -29,11 +29,13 @@ from parcelmart.operators.normalize import SPLIT_ORDER_COLUMNS, ORDER_TIEBREAK,
 from parcelmart.sources import tables
 
 
-def extract_stream(spark: SparkSession, pattern: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of extract rows from files matching ``pattern`` (a path or glob)."""
-    return (spark.readStream.schema(schemas.RAW_SCHEMA)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(pattern))
+def extract_stream(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of extract rows from files matching ``pattern`` (a path or glob); all files that
+    have arrived make one micro-batch unless a limit is given."""
+    reader = spark.readStream.schema(schemas.RAW_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(pattern)
 
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"

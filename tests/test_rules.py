@@ -166,7 +166,8 @@ def test_seller_flags_ties_and_lone_items(spark):
     ], "sale_date date, store_id bigint, item_id bigint, total_ordered_quantity bigint")
     flags = {(r.sale_date.day, r.store_id, r.item_id): r for r in marts.seller_flags(daily).collect()}
     assert flags[(6, 1, 10)].is_daily_top_product == 1          # tie on 5 units: smaller id first
-    assert (6, 1, 11) not in flags
+    middle = flags[(6, 1, 11)]
+    assert not any(middle[c] for c in middle.asDict() if c.startswith("is_"))
     assert flags[(6, 1, 12)].is_daily_worst_product == 1
     assert flags[(7, 1, 10)].is_daily_top_product == 1 and flags[(7, 1, 10)].is_daily_worst_product == 1
     assert flags[(6, 1, 10)].is_monthly_top_product == 1          # 5 units, item 10, earliest day
