@@ -243,7 +243,9 @@ def seller_flags(daily: DataFrame, monthly_basis: str = "day_row") -> DataFrame:
     if monthly_basis == "day_row":
         units = F.col("total_ordered_quantity")
     elif monthly_basis == "item_total":
-        units = F.sum("total_ordered_quantity").over(Window.partitionBy(*month, "item_id"))
+        whole_month = (Window.partitionBy(*month, "item_id").orderBy("sale_date")
+                       .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        units = F.sum("total_ordered_quantity").over(whole_month)
     else:
         raise ValueError(f"unknown monthly basis {monthly_basis!r}")
     out = daily.withColumn("_month_units", units)
