@@ -10,15 +10,16 @@ broadcast to turn positions into global numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelmart.session import checkpoint_dir
 
 
-def assign_surrogate_key(df: DataFrame, name: str, order_by: list[str],
+def assign_surrogate_key(df: DataFrame, name: str, order_by: list[str | Column],
                          num_partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order_by`` ascending (NULLs first).
+    """Add ``name`` = 1, 2, ... following ``order_by``: names ascending (NULLs first), or
+    sort expressions as they are.
 
     The ordering columns must identify rows for the numbering to be
     repeatable; the same input then gets the same ids whatever its
@@ -26,8 +27,9 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: list[str],
     spark = df.sparkSession
     checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in order_by])
-               .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_by])
+    order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    ordered = (df.repartitionByRange(parts, *order)
+               .sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))
     ordered = ordered.checkpoint(eager=True)

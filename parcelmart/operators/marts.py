@@ -92,15 +92,6 @@ def exclude_replaced(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("item_replaced_id").isNull())
 
 
-def flag_driver_changes(orders: DataFrame, delivery_history: DataFrame) -> DataFrame:
-    """Orders with ``n_history`` (courier history rows, 0 without any) and
-    ``has_driver_change`` (1 when there is more than one row)."""
-    rows = delivery_history.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_history"))
-    return (orders.join(rows, "order_id", "left")
-            .withColumn("n_history", F.coalesce(F.col("n_history"), F.lit(0).cast("bigint")))
-            .withColumn("has_driver_change", flag(F.col("n_history") > 1)))
-
-
 def enrich_orders(orders: DataFrame, order_items: DataFrame, stores: DataFrame | None = None,
                   drop_fully_replaced: bool = False, profit_rule: str = "margin") -> DataFrame:
     """Orders with exact money columns and, given stores, the store's city.

@@ -19,23 +19,6 @@ from parcelmart import schemas
 from parcelmart.functions.columns import canonical_payment_type, ts_literal
 
 
-def require_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows where every listed key or required attribute is present."""
-    return df.dropna(how="any", subset=cols)
-
-
-def apply_defaults(df: DataFrame, defaults: dict[str, object], stamp: str | None = None,
-                   load_ts: datetime | None = None) -> DataFrame:
-    """Fill NULLs of the given columns with defaults (keeping each column's type) and,
-    with ``stamp``, set a load-time column."""
-    out = df.select(*[
-        F.coalesce(F.col(c), F.lit(defaults[c]).cast(df.schema[c].dataType)).alias(c) if c in defaults
-        else F.col(c) for c in df.columns])
-    if stamp:
-        out = out.withColumn(stamp, ts_literal(load_ts or schemas.DEFAULT_RUN_TS))
-    return out
-
-
 def _latest_attributes(raw: DataFrame, key: str, attributes: list[str], required: list[str],
                        load_ts: datetime) -> DataFrame:
     rows = raw.where(F.col(key).isNotNull())
@@ -174,18 +157,3 @@ def split_distinct_orders(raw: DataFrame) -> DataFrame:
 def split_distinct_items(raw: DataFrame) -> DataFrame:
     """The distinct (item_id, item_title, item_category) rows of the extract."""
     return raw.select("item_id", "item_title", "item_category").distinct()
-
-
-def split_distinct(raw: DataFrame) -> dict[str, DataFrame]:
-    """Direct split of the extract by whole-row distinct, with no key cleaning.
-
-    Lines are not deduplicated and there is no courier history."""
-    return {
-        "users": raw.select("user_id", "user_phone").distinct(),
-        "stores": raw.select("store_id", "store_address").distinct(),
-        "items": split_distinct_items(raw),
-        "drivers": raw.select("driver_id", "driver_phone").distinct(),
-        "orders": split_distinct_orders(raw),
-        "order_items": raw.select("order_id", "item_id", "item_quantity", "item_price",
-                                  "item_canceled_quantity", "item_discount", "item_replaced_id"),
-    }

@@ -7,7 +7,7 @@ rows per task); nothing is collected to the driver to be computed there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,9 +29,16 @@ def order_summary(orders: DataFrame, users: DataFrame, stores: DataFrame,
                     "total_items", "order_total"))
 
 
-def latest_orders(summary: DataFrame, k: int = 5) -> DataFrame:
-    """The k newest order summaries, ties to the greater order id."""
-    return summary.orderBy(F.col("created_at").desc_nulls_last(), F.col("order_id").desc()).limit(k)
+def latest_orders(orders: DataFrame, users: DataFrame, stores: DataFrame, order_items: DataFrame,
+                  k: int = 5) -> DataFrame:
+    """The k newest order summaries, ties to the greater order id.
+
+    The orders are chosen first, so only their own lines are added up."""
+    newest = [F.col("created_at").desc_nulls_last(), F.col("order_id").desc()]
+    chosen = (orders.join(users.select("user_id"), "user_id", "left_semi")
+              .join(stores.select("store_id"), "store_id", "left_semi").orderBy(*newest).limit(k))
+    lines = order_items.join(chosen.select("order_id"), "order_id", "left_semi")
+    return order_summary(chosen, users, stores, lines).orderBy(*newest)
 
 
 def daily_best_sellers(product_daily: DataFrame, k: int = 10) -> DataFrame:
@@ -96,19 +103,20 @@ def preview(df: DataFrame, n: int, cols: list[str] | None = None,
     return out.limit(n)
 
 
-def _mart_sort() -> dict[str, list]:
-    desc = F.col
-    return {
+def reading_order(mart: str) -> list[Column]:
+    """The order in which people page through a mart."""
+    orders = {
         "orders_daily": ["order_date", "store_id"],
-        "product_sales_daily": ["sale_date", "store_id", desc("total_ordered_quantity").desc()],
-        "orders_recent": [desc("report_date").desc(), "city", "store_id"],
-        "product_sales_recent": [desc("report_date").desc(), "city", "store_id", "item_id"],
+        "product_sales_daily": ["sale_date", "store_id", F.desc("total_ordered_quantity"), "item_id"],
+        "orders_recent": [F.desc("report_date"), "city", "store_id"],
+        "product_sales_recent": [F.desc("report_date"), "city", "store_id", "item_id"],
         "orders_monthly": ["order_year", "order_month", "city", "store_id"],
         "product_sales_monthly": ["sale_year", "sale_month", "city", "store_id",
-                                  desc("total_ordered_quantity").desc()],
+                                  F.desc("total_ordered_quantity"), "item_id"],
     }
+    return [F.asc(c) if isinstance(c, str) else c for c in orders[mart]]
 
 
 def sort_mart(df: DataFrame, mart: str) -> DataFrame:
     """Order a mart for presentation; applied as the last step only."""
-    return df.orderBy(*_mart_sort()[mart])
+    return df.orderBy(*reading_order(mart))

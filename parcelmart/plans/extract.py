@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.operators import keys, marts, normalize, operations, quality
-from parcelmart.sources.extract import read_extract, read_parquet_table, read_warehouse
+from parcelmart.operators import insights, keys, marts, normalize, operations, quality
+from parcelmart.sources.extract import read_extract, read_warehouse
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,13 +139,6 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_key_counts(rules)
 
 
-def validate_raw_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract rows that break at least one load rule, with the rules they break."""
-    checked = quality.validate_rows(_raw(spark, folder))
-    return checked.where(F.size("failed_rules") > 0)
-
-
-def raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Any Parquet table of the folder, as stored."""
-    return read_parquet_table(spark, folder, name)
-
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which phone or address each customer, courier and store had from when to when."""
+    return insights.dimension_history(_raw(spark, folder))

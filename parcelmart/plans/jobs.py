@@ -16,6 +16,7 @@ Reading a written table back also cuts the lineage before the next step.
 from __future__ import annotations
 
 import logging
+import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from parcelmart import schemas
 from parcelmart.functions.columns import ts_literal
-from parcelmart.operators import keys, marts, merge, normalize, quality, reports
+from parcelmart.operators import insights, keys, marts, merge, normalize, privacy, quality, reports
 from parcelmart.session import work_dir
 from parcelmart.sources import tables
 from parcelmart.sources.extract import (
@@ -132,13 +133,44 @@ def append_extract_batch(spark: SparkSession, folder: str, root: str | None = No
     return spark.read.parquet(table_dir).drop("batch")
 
 
+def load_extracts(spark: SparkSession, paths: list[str], root: str) -> DataFrame:
+    """Load several extracts into one staging table, replacing any earlier one.
+
+    Columns are matched by name and take the fixed types, so an extract that stores its
+    numbers as floating point, in another column order, loads like any other."""
+    staged = conform_raw(read_raw(spark, paths[0]))
+    for path in paths[1:]:
+        staged = staged.unionByName(conform_raw(read_raw(spark, path)))
+    path = tables.replace_table(staged, root, "staging", tables.fingerprint(spark, paths, "extracts"))
+    return spark.read.schema(schemas.RAW_SCHEMA).parquet(path)
+
+
+MASKING_SECRET = "spark.parcelmart.maskingSecret"
+
+
+def mask_personal_data(spark: SparkSession, folder: str, secret: str | None = None,
+                       root: str | None = None) -> DataFrame:
+    """Write a copy of the extract for outside analysts: phones become keyed tokens and
+    delivery addresses only their city.
+
+    The secret comes from the caller or the session setting ``spark.parcelmart.maskingSecret``.
+    Without either, a random one serves this run alone, so its tokens match no other copy."""
+    given = secret or spark.conf.get(MASKING_SECRET, None)
+    key = given.encode() if given else secrets.token_bytes(32)
+    masked = privacy.mask_personal_data(read_extract(spark, folder, "deliveries_raw"), key)
+    # Each copy has a random name: one derived from the secret would help to guess it.
+    path = tables.replace_table(masked, _root(spark, "mask_personal_data", root), "masked", tables.new_run_token())
+    return spark.read.schema(schemas.RAW_SCHEMA).parquet(path)
+
+
 def profile_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Per data file of an extract: base name, bytes, rows and the schema's column names."""
     df = spark.read.parquet(path)
     names = F.array(*[F.lit(c) for c in df.columns])
-    return (df.select(F.col("_metadata.file_name").alias("file_name"),
+    return (df.select(F.col("_metadata.file_path").alias("file_path"),
+                      F.col("_metadata.file_name").alias("file_name"),
                       F.col("_metadata.file_size").alias("file_bytes"))
-            .groupBy("file_name", "file_bytes").agg(F.count(F.lit(1)).alias("row_count"))
+            .groupBy("file_path", "file_name", "file_bytes").agg(F.count(F.lit(1)).alias("row_count"))
             .select("file_name", F.col("file_bytes").cast("bigint"), "row_count",
                     names.alias("column_names")))
 
@@ -220,6 +252,12 @@ def apply_delivery_updates(spark: SparkSession, folder: str,
     return current
 
 
+def customer_retention_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each month's new customers and how many of them order again in every later month,
+    from the warehouse orders merged with both extracts."""
+    return insights.customer_retention_monthly(apply_delivery_updates(spark, folder, root=root))
+
+
 def replay_daily_loads(spark: SparkSession, folder: str, run_ts: datetime = schemas.DEFAULT_RUN_TS,
                        root: str | None = None) -> DataFrame:
     """The warehouse orders after merging the extract one creation day at a time, oldest
@@ -614,6 +652,23 @@ def create_monthly_views(spark: SparkSession, db: str = "datamart") -> None:
         spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS {sql.format(db=f'`{db}`')}")
 
 
+def sorted_product_mart(spark: SparkSession, folder: str, run_ts: datetime = schemas.DEFAULT_RUN_TS,
+                        root: str | None = None) -> DataFrame:
+    """Write the daily product mart in reading order, best sellers first within each store
+    and day, with each row's ``position`` from 1, and show its first five rows.
+
+    Files follow one another in that order, so a filter on ``position`` reads few of them."""
+    root = _root(spark, "sorted_product_mart", root)
+    w = read_warehouse(spark, folder)
+    mart = marts.product_sales_daily(w.order_items, w.items, w.orders, w.stores, run_ts)
+    numbered = keys.assign_surrogate_key(mart, "position", reports.reading_order("product_sales_daily"))
+    inputs = [table_path(folder, schemas.WAREHOUSE_TABLES[n]) for n in ("order_items", "items", "orders", "stores")]
+    path = tables.replace_table(numbered, root, "product_sales_daily", tables.fingerprint(spark, inputs, _stamp(run_ts)))
+    written = spark.read.parquet(path)
+    reports.preview(written.where(F.col("position") <= 5), 5, order_by=["position"]).show()
+    return written.orderBy("position")
+
+
 # --- JDBC export ------------------------------------------------------------------------
 
 def export_marts_jdbc(spark: SparkSession, folder: str, url: str | None = None,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmart.operators import marts, operations, reports
+from parcelmart.operators import insights, marts, operations, reports
 from parcelmart.sources.extract import read_warehouse
 
 
@@ -109,7 +109,8 @@ def order_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The five newest order summaries."""
-    return reports.latest_orders(order_summary(spark, folder))
+    w = read_warehouse(spark, folder)
+    return reports.latest_orders(w.orders, w.users, w.stores, w.order_items)
 
 
 def daily_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,3 +182,14 @@ def store_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
 def courier_peak_load(spark: SparkSession, folder: str) -> DataFrame:
     """Most orders each courier held at once, per day."""
     return operations.courier_peak_load(read_warehouse(spark, folder).delivery_history)
+
+
+def item_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose usual price changed from one day with sales to the next."""
+    w = read_warehouse(spark, folder)
+    return insights.item_price_changes(w.order_items, w.orders)
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of items customers order together, and how much more often than by chance."""
+    return insights.items_bought_together(read_warehouse(spark, folder).order_items)

@@ -62,11 +62,6 @@ def read_extract(spark: SparkSession, folder: str, name: str = "deliveries_raw")
     return read_raw(spark, table_path(folder, name))
 
 
-def read_staged_extract(spark: SparkSession, folder: str, name: str = "deliveries_raw") -> DataFrame:
-    """The named extract read with the fixed schema and conformed for staging."""
-    return conform_raw(read_raw(spark, table_path(folder, name)))
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The seven normalized tables as DataFrames, under their normalized names."""
@@ -91,15 +86,6 @@ def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     })
 
 
-def read_sample(spark: SparkSession, path: str, n: int, order_by: list[str] | None = None) -> DataFrame:
-    """A bounded trial read of an extract: ``n`` rows, repeatable when ``order_by`` is given
-    (planned as a distributed top-k), otherwise whichever rows come first."""
-    df = read_raw(spark, path)
-    if order_by:
-        return df.orderBy(*order_by).limit(n)
-    return df.limit(n)
-
-
 def repeatable_sample(df: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows ordered by every column ascending, NULLs first.
 

@@ -132,11 +132,26 @@ def set_current(spark: SparkSession, table_dir: str, version: str) -> None:
         raise OSError(f"could not publish pointer {name} in {table_dir}")
 
 
+def _pointers(fs: _FS, table_dir: str) -> list[str]:
+    return sorted(n for n in fs.list_names(table_dir) if n.startswith(POINTER_PREFIX))
+
+
+def has_current(spark: SparkSession, table_dir: str) -> bool:
+    """Whether any version of a table was published."""
+    return bool(_pointers(_FS(spark, table_dir), table_dir))
+
+
+def was_current(spark: SparkSession, table_dir: str, version: str) -> bool:
+    """Whether a version is or once was the published one."""
+    fs = _FS(spark, table_dir)
+    return any(fs.read_text(f"{table_dir}/{n}").strip() == version for n in reversed(_pointers(fs, table_dir)))
+
+
 def current_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of the version the newest pointer of a table names."""
     table_dir = f"{root}/{name}".rstrip("/")
     fs = _FS(spark, table_dir)
-    pointers = sorted(n for n in fs.list_names(table_dir) if n.startswith(POINTER_PREFIX))
+    pointers = _pointers(fs, table_dir)
     if not pointers:
         raise FileNotFoundError(f"no published version in {table_dir}")
     return f"{table_dir}/{fs.read_text(f'{table_dir}/{pointers[-1]}').strip()}"
