@@ -5,14 +5,15 @@
   exactly, so small store-days are exact.
 * Quantiles use Spark's Greenwald-Khanna ``percentile_approx``, which returns
   values from the data with a bounded rank error.
-* Heavy hitters use mergeable top-k summaries: each task keeps the
-  ``capacity`` largest partial sums per group and remembers the largest sum it
-  dropped; merged estimates are lower bounds off by at most the sum of those
-  dropped values, which is at most N / (capacity + 1) for a group of N units.
+* Heavy hitters use mergeable counters (Misra-Gries): each task keeps a fixed
+  number of counters per group, sized from the stated error, and trims them
+  after each batch of rows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,47 +39,46 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str,
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
 
 
+def _trimmed(counters, keys: list[str], capacity: int):
+    """At most ``capacity`` counters per group, each lowered by the largest one left out.
+
+    Lowering all of them alike is what keeps the error of many trims together under
+    1 / (capacity + 1) of the group's total. Counters lowered to zero stay, so that a group
+    never runs short of items."""
+    counters = counters.sort_values(ascending=False, kind="stable")
+    rank = counters.groupby(level=keys, dropna=False, sort=False).cumcount()
+    left_out = counters.where(rank == capacity, 0.0).groupby(level=keys, dropna=False, sort=False).transform("max")
+    return (counters - left_out)[rank < capacity]
+
+
 def top_k_heavy_hitters(df: DataFrame, keys: list[str], item: str, weight: str,
-                        k: int = 10, capacity: int = 200) -> DataFrame:
+                        k: int = 10, error: float = 0.005) -> DataFrame:
     """Up to k items per group with the largest estimated total ``weight``.
 
-    Each task summarises its own rows (``mapInPandas``): per group it keeps the
-    ``capacity`` largest partial sums and records the largest sum it dropped.
-    Summaries are merged with ordinary aggregations; an item's estimate is the
-    sum of its kept partial sums, never above its true total and at most
-    N/(capacity+1) below it."""
-    key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    out_schema = ", ".join([f"{c} {key_types[c]}" for c in keys] +
-                           [f"{item} {key_types[item]}", "partial double", "dropped double"])
+    An estimate is never above the item's true total and at most ``error`` times the group's
+    total below it. Each task holds at most 1/error counters per group beside one batch of
+    rows, however many items there are."""
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    out_schema = ", ".join([f"{c} {types[c]}" for c in [*keys, item]] + ["partial double"])
+    capacity = math.ceil(1 / error)
 
     def summarise(batches):
         import pandas as pd
 
-        sums = None
-        for pdf in batches:
-            part = pdf.groupby(keys + [item], dropna=False, sort=False)[weight].sum()
-            sums = part if sums is None else sums.add(part, fill_value=0)
-        if sums is None or sums.empty:
-            return
-        frame = sums.rename("partial").reset_index()
-        frame = frame.sort_values("partial", ascending=False, kind="mergesort")
-        frame["_rank"] = frame.groupby(keys, dropna=False, sort=False).cumcount()
-        kept = frame[frame["_rank"] < capacity]
-        dropped = (frame[frame["_rank"] == capacity]
-                   .set_index(keys)["partial"].rename("dropped"))
-        kept = kept.join(dropped, on=keys) if len(keys) else kept
-        kept["dropped"] = kept["dropped"].fillna(0.0) if "dropped" in kept else 0.0
-        yield pd.DataFrame({**{c: kept[c] for c in keys}, item: kept[item],
-                            "partial": kept["partial"].astype("float64"),
-                            "dropped": kept["dropped"].astype("float64")})
+        counters = None
+        for rows in batches:
+            sums = rows.groupby([*keys, item], dropna=False, sort=False)[weight].sum()
+            if counters is not None:
+                sums = pd.concat([counters, sums]).groupby(level=[*keys, item], dropna=False, sort=False).sum()
+            counters = _trimmed(sums, keys, capacity)
+        if counters is not None:
+            yield counters.rename("partial").reset_index()
 
     rows = df.select(*keys, item, F.col(weight).cast("double").alias(weight))
-    summaries = rows.mapInPandas(summarise, out_schema)
-    estimates = summaries.groupBy(*keys, item).agg(F.sum("partial").alias("estimated"))
-    ranked = estimates.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("estimated").desc(),
-                                                                   F.col(item).asc())))
-    return ranked.where(F.col("_r") <= k).drop("_r")
+    estimates = (rows.mapInPandas(summarise, out_schema)
+                 .groupBy(*keys, item).agg(F.sum("partial").alias("estimated")))
+    order = Window.partitionBy(*keys).orderBy(F.col("estimated").desc(), F.col(item).asc())
+    return estimates.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
 
 
 def order_sample(df: DataFrame, fraction: float, seed: int = 42, key: str = "order_id") -> DataFrame:

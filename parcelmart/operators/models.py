@@ -7,16 +7,20 @@ held-out metric next to its predictions so a reader can judge it.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelmart.functions.columns import minutes_between
+from parcelmart import schemas
+from parcelmart.functions.columns import flag, minutes_between, week_start
+from parcelmart.session import checkpoint_dir
 
 
 def _basket(order_items: DataFrame) -> DataFrame:
@@ -53,20 +57,39 @@ def _encoded(categorical: list[str], numeric: list[str]) -> list:
     return stages
 
 
+def _split_by_time(labelled: DataFrame, train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Earlier orders to learn from and later ones to test on."""
+    cut = labelled.agg(F.percentile_approx(F.unix_micros(F.col("created_at").cast("timestamp")), train_share)).first()[0]
+    earlier = F.unix_micros(F.col("created_at").cast("timestamp")) <= F.lit(cut)
+    return labelled.where(earlier), labelled.where(~earlier)
+
+
+def _known_after_ten_minutes(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """What is known of an order ten minutes after its creation."""
+    unpaid = F.col("paid_at").isNull() | (F.col("paid_at") > F.col("created_at") + F.expr("INTERVAL 10 MINUTES"))
+    return _order_features(orders, order_items).withColumn(
+        "prepaid_unpaid", flag(F.col("payment_type").eqNullSafe(F.lit(schemas.PAY_UPFRONT)) & unpaid).cast("double"))
+
+
 def cancellation_risk(history_orders: DataFrame, history_lines: DataFrame, recent_orders: DataFrame,
-                      recent_lines: DataFrame, seed: int = 7) -> DataFrame:
-    """Train on orders with a known outcome (delivered, or canceled without delivery);
-    score the recent orders. Output: order_id, store_id, created_at, risk (probability of
-    cancellation), predicted_cancel, and the held-out ROC AUC of the model."""
-    labelled = (_order_features(history_orders, history_lines)
-                .where(F.col("delivered_at").isNotNull() | F.col("canceled_at").isNotNull())
-                .withColumn("label", (F.col("canceled_at").isNotNull() & F.col("delivered_at").isNull())
-                            .cast("double")))
-    train, test = labelled.randomSplit([0.8, 0.2], seed)
-    model = Pipeline(stages=_encoded(["store", "payment"], _NUMERIC) + [
-        LogisticRegression(maxIter=50, regParam=0.01, labelCol="label")]).fit(train)
+                      recent_lines: DataFrame) -> DataFrame:
+    """Risk that an order is canceled, judged ten minutes after its creation.
+
+    Learned from orders with a known outcome (delivered, or canceled without delivery) and
+    tested on the latest fifth of them. Recent orders found in the history are not scored.
+    Output: order_id, store_id, created_at, risk, predicted_cancel and holdout_auc."""
+    labelled = (_known_after_ten_minutes(history_orders, history_lines)
+                .where(F.col("created_at").isNotNull()
+                       & (F.col("delivered_at").isNotNull() | F.col("canceled_at").isNotNull()))
+                .withColumn("label", flag(F.col("delivered_at").isNull()).cast("double")))
+    train, test = _split_by_time(labelled)
+    # Replacements happen later, while the order is packed.
+    numeric = [c for c in _NUMERIC if c != "replaced_lines"] + ["prepaid_unpaid"]
+    model = Pipeline(stages=_encoded(["payment"], numeric) + [
+        LogisticRegression(maxIter=50, regParam=0.001, labelCol="label")]).fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    scored = model.transform(_order_features(recent_orders, recent_lines))
+    new_orders = recent_orders.join(history_orders.select("order_id"), "order_id", "left_anti")
+    scored = model.transform(_known_after_ten_minutes(new_orders, recent_lines))
     return scored.select(
         "order_id", "store_id", "created_at",
         vector_to_array("probability")[1].alias("risk"),
@@ -74,79 +97,100 @@ def cancellation_risk(history_orders: DataFrame, history_lines: DataFrame, recen
         F.lit(float(auc)).alias("holdout_auc"))
 
 
+def _courier_speed(delivery_history: DataFrame, train: DataFrame) -> DataFrame:
+    """Per order: mean minutes of its couriers' other training orders, and how many there were.
+
+    An order's own minutes are taken out, so that no order helps to predict itself."""
+    times = (delivery_history.where(F.col("driver_id").isNotNull()).select("order_id", "driver_id").distinct()
+             .join(train.select("order_id", F.col("label").alias("own")), "order_id", "left"))
+    totals = times.groupBy("driver_id").agg(F.sum("own").alias("total"), F.count("own").alias("n"))
+    return (times.join(totals, "driver_id").groupBy("order_id")
+            .agg(F.sum(F.coalesce("total", F.lit(0.0)) - F.coalesce("own", F.lit(0.0))).alias("minutes"),
+                 F.sum(F.col("n") - flag(F.col("own").isNotNull())).cast("double").alias("courier_orders"),
+                 F.count(F.lit(1)).cast("double").alias("couriers"))
+            .select("order_id", "courier_orders", "couriers",
+                    F.when(F.col("courier_orders") > 0, F.col("minutes") / F.col("courier_orders")).alias("courier_avg")))
+
+
 def delivery_duration(orders: DataFrame, order_items: DataFrame, delivery_history: DataFrame,
                       seed: int = 7) -> DataFrame:
-    """Learn minutes from creation to delivery from store, time of day, basket size and
-    the couriers' past speed; predict them for orders not yet delivered nor canceled.
-    Output: order_id, store_id, created_at, predicted_minutes, holdout_rmse and
-    baseline_rmse (predicting the training mean)."""
-    minutes = minutes_between("created_at", "delivered_at")
-    delivered = orders.where(F.col("delivered_at").isNotNull() & (F.col("delivered_at") >= F.col("created_at")))
-    courier_speed = (delivery_history.join(delivered.select("order_id", minutes.alias("m")), "order_id")
-                     .groupBy("driver_id").agg(F.avg("m").alias("courier_avg"),
-                                               F.count(F.lit(1)).cast("double").alias("courier_orders")))
-    order_courier = (delivery_history.join(courier_speed, "driver_id", "left")
-                     .groupBy("order_id").agg(F.avg("courier_avg").alias("courier_avg"),
-                                              F.max("courier_orders").alias("courier_orders"),
-                                              F.count(F.lit(1)).cast("double").alias("couriers")))
-    feats = (_order_features(orders, order_items).join(order_courier, "order_id", "left")
-             .fillna(0.0, subset=["courier_orders", "couriers"]))
-    overall = delivered.agg(F.avg(minutes)).first()[0] or 0.0
-    feats = feats.withColumn("courier_avg", F.coalesce("courier_avg", F.lit(float(overall))))
-    numeric = _NUMERIC + ["courier_avg", "courier_orders", "couriers"]
-    labelled = feats.where(F.col("delivered_at").isNotNull() & (F.col("delivered_at") >= F.col("created_at"))) \
-        .withColumn("label", minutes)
-    train, test = labelled.randomSplit([0.8, 0.2], seed)
-    model = Pipeline(stages=_encoded(["store"], numeric) + [
-        GBTRegressor(maxIter=30, maxDepth=4, labelCol="label", seed=seed)]).fit(train)
+    """Minutes from creation to delivery, predicted for orders neither delivered nor canceled.
+
+    Learned from store, time of day, basket, the wait until a courier started, and the
+    couriers' speed on earlier orders; tested on the latest fifth of the delivered orders.
+    Output: order_id, store_id, created_at, predicted_minutes, holdout_rmse and baseline_rmse
+    (predicting the training mean)."""
+    feats = _order_features(orders, order_items).withColumn("wait", minutes_between("created_at", "delivery_started_at"))
+    delivered = (feats.where(F.col("delivered_at") >= F.col("created_at"))
+                 .withColumn("label", minutes_between("created_at", "delivered_at")))
+    train, test = _split_by_time(delivered)
+    speed = _courier_speed(delivery_history, train)
+    mean, mean_wait = train.agg(F.avg("label"), F.avg("wait")).first()
+    typical = {"courier_avg": float(mean or 0), "wait": float(mean_wait or 0), "courier_orders": 0.0, "couriers": 0.0}
+
+    def complete(rows: DataFrame) -> DataFrame:
+        return rows.join(speed, "order_id", "left").fillna(typical)
+
+    model = Pipeline(stages=_encoded(["store"], _NUMERIC + list(typical)) + [
+        GBTRegressor(maxIter=20, maxDepth=3, stepSize=0.2, labelCol="label", seed=seed)]).fit(complete(train))
     evaluator = RegressionEvaluator(labelCol="label", metricName="rmse")
-    rmse = evaluator.evaluate(model.transform(test))
-    train_mean = train.agg(F.avg("label")).first()[0] or 0.0
-    baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(float(train_mean))))
+    rmse = evaluator.evaluate(model.transform(complete(test)))
+    baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(float(mean or 0))))
     pending = feats.where(F.col("delivered_at").isNull() & F.col("canceled_at").isNull())
-    return model.transform(pending).select(
+    return model.transform(complete(pending)).select(
         "order_id", "store_id", "created_at",
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_minutes"),
         F.lit(float(rmse)).alias("holdout_rmse"),
         F.lit(float(baseline)).alias("baseline_rmse"))
 
 
-def _with_lags(base: DataFrame, weekly: DataFrame, lags: int) -> DataFrame:
-    """Add lag1..lagN: the series' units 1..N weeks before ``week_start`` (0 when absent),
-    each found by an equi-join on the shifted week."""
-    out = base
-    for i in range(1, lags + 1):
-        shifted = weekly.select("store_id", "item_id", F.date_add("week_start", 7 * i).alias("week_start"),
-                                F.col("units").alias(f"lag{i}"))
-        out = out.join(shifted, ["store_id", "item_id", "week_start"], "left")
-    return out.fillna(0.0, subset=[f"lag{i}" for i in range(1, lags + 1)])
+def _predicted_week(weekly: DataFrame, week: date, lags: int) -> DataFrame:
+    """Units per store and item in ``week``, using only the weeks before it.
+
+    A linear model over all stores predicts each store's total from its previous weeks, and
+    the total is shared out by what each item sold there so far. Single items sell too rarely
+    for a model of their own; the demand for items new to a store falls to its known ones."""
+    past = weekly.where(F.col("week_start") < F.lit(week))
+    totals = past.groupBy("store_id", "week_start").agg(F.sum("units").alias("units"))
+    every_week = F.explode(F.sequence("first", F.lit(week), F.expr("INTERVAL 7 DAYS"))).alias("week_start")
+    by_week = Window.partitionBy("store_id").orderBy("week_start")
+    features = [f"lag{i}" for i in range(1, lags + 1)]
+    series = (totals.groupBy("store_id").agg(F.min("week_start").alias("first")).select("store_id", every_week)
+              .join(totals, ["store_id", "week_start"], "left").fillna(0.0, subset=["units"])
+              .select("*", *[F.lag("units", i, 0.0).over(by_week).alias(f"lag{i}") for i in range(1, lags + 1)]))
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(series)
+    model = LinearRegression(labelCol="units", regParam=0.1).fit(rows.where(F.col("week_start") < F.lit(week)))
+    store_total = model.transform(rows.where(F.col("week_start") == F.lit(week))).select(
+        "store_id", F.greatest("prediction", F.lit(0.0)).alias("store_units"))
+    sold = past.groupBy("store_id", "item_id").agg(F.sum("units").alias("sold"))
+    store_sold = totals.groupBy("store_id").agg(F.sum("units").alias("store_sold")).where(F.col("store_sold") > 0)
+    return (sold.join(store_total.join(store_sold, "store_id"), "store_id")
+            .select("store_id", "item_id",
+                    (F.col("store_units") * F.col("sold") / F.col("store_sold")).alias("forecast_units")))
 
 
 def weekly_demand_forecast(product_daily: DataFrame, lags: int = 4) -> DataFrame:
-    """Next week's units per store and item from weekly history.
-
-    Weekly totals get lag features (the same series 1..N weeks earlier); a
-    linear model over all series is trained on past weeks and applied to the
-    week after the last one. Output: store_id, item_id, week_start,
-    forecast_units, holdout_rmse (on the last observed week) and naive_rmse
-    (repeating the previous week)."""
-    weekly = (product_daily
-              .groupBy("store_id", "item_id", F.date_trunc("week", "sale_date").cast("date").alias("week_start"))
-              .agg(F.sum("total_ordered_quantity").cast("double").alias("units")))
-    last = weekly.agg(F.max("week_start")).first()[0]
-    feature_cols = [f"lag{i}" for i in range(1, lags + 1)]
-    history = _with_lags(weekly, weekly, lags)
-    train = history.where(F.col("week_start") < F.lit(last))
-    test = history.where(F.col("week_start") == F.lit(last))
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
-    model = LinearRegression(labelCol="units", regParam=0.1).fit(assembler.transform(train))
-    evaluator = RegressionEvaluator(labelCol="units", metricName="rmse")
-    rmse = evaluator.evaluate(model.transform(assembler.transform(test)))
-    naive = evaluator.evaluate(test.withColumn("prediction", F.col("lag1")))
-    upcoming = weekly.select("store_id", "item_id").distinct().withColumn(
-        "week_start", F.date_add(F.lit(last), 7))
-    pred = model.transform(assembler.transform(_with_lags(upcoming, weekly, lags)))
-    return pred.select("store_id", "item_id", "week_start",
-                       F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_units"),
-                       F.lit(float(rmse)).alias("holdout_rmse"),
-                       F.lit(float(naive)).alias("naive_rmse"))
+    """Units per store and item in the week after the last complete one.
+
+    Output: store_id, item_id, week_start, forecast_units, and the errors over all items of the
+    last complete week: holdout_rmse of this method and naive_rmse of repeating the week before."""
+    checkpoint_dir(product_daily.sparkSession)
+    weekly = (product_daily.where(F.col("sale_date").isNotNull())
+              .groupBy("store_id", "item_id", week_start("sale_date").alias("week_start"))
+              .agg(F.sum("total_ordered_quantity").cast("double").alias("units"),
+                   F.max("sale_date").alias("last_sale")).checkpoint())
+    newest = weekly.agg(F.max("last_sale")).first()[0]
+    last = newest - timedelta(days=newest.weekday() + (0 if newest.weekday() == 6 else 7))
+
+    def units_in(week: date, name: str) -> DataFrame:
+        return weekly.where(F.col("week_start") == F.lit(week)).select("store_id", "item_id", F.col("units").alias(name))
+
+    pair = ["store_id", "item_id"]
+    tested = (_predicted_week(weekly, last, lags).join(units_in(last, "actual"), pair, "full")
+              .join(units_in(last - timedelta(days=7), "before"), pair, "full").fillna(0.0))
+    rmse, naive = tested.agg(*[F.sqrt(F.avg(F.pow(F.col(guess) - F.col("actual"), 2)))
+                               for guess in ("forecast_units", "before")]).first()
+    coming = last + timedelta(days=7)
+    return _predicted_week(weekly, coming, lags).select(
+        *pair, F.lit(coming).alias("week_start"), "forecast_units",
+        F.lit(float(rmse)).alias("holdout_rmse"), F.lit(float(naive)).alias("naive_rmse"))

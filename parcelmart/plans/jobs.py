@@ -26,7 +26,7 @@ from parcelmart import schemas
 from parcelmart.functions.columns import ts_literal
 from parcelmart.operators import insights, keys, marts, merge, normalize, privacy, quality, reports
 from parcelmart.session import work_dir
-from parcelmart.sources import tables
+from parcelmart.sources import monthly, tables
 from parcelmart.sources.extract import (
     conform_raw, read_extract, read_raw, read_warehouse, repeatable_sample, table_path,
 )
@@ -211,27 +211,33 @@ def upsert_stores(spark: SparkSession, folder: str, run_ts: datetime = schemas.D
                          _stamp(run_ts))
 
 
+def _stored_orders(spark: SparkSession, folder: str, table_dir: str) -> monthly.Months:
+    """The warehouse orders of ``folder``, stored by creation month."""
+    base = tables.fingerprint(spark, [table_path(folder, "wh_orders")], "base")
+    return monthly.write_months(read_warehouse(spark, folder).orders, table_dir, base)
+
+
+def merge_order_months(spark: SparkSession, table_dir: str, months: monthly.Months, batch: DataFrame,
+                       load_ts: datetime, version: str) -> monthly.Months:
+    """Merge a batch of orders into the stored ones, rewriting only the months that hold its orders."""
+    stored = monthly.read_months(spark, table_dir, months)
+    ids = batch.select("order_id")
+    new = monthly.with_month(batch).join(stored.select("order_id"), "order_id", "left_anti")
+    touched = [r[0] for r in stored.join(ids, "order_id", "left_semi").select("month")
+               .unionByName(new.select("month")).distinct().collect()]  # one short name a month
+    merged = merge.upsert_order_status(stored.where(F.col("month").isin(touched)).drop("month"), batch, load_ts)
+    return monthly.write_months(merged, table_dir, version, months)
+
+
+def _read_orders(spark: SparkSession, table_dir: str, months: monthly.Months) -> DataFrame:
+    return monthly.read_months(spark, table_dir, months).select(*schemas.ORDERS_OUTPUT_COLUMNS)
+
+
 def upsert_order_status(spark: SparkSession, folder: str, run_ts: datetime = schemas.DEFAULT_RUN_TS,
                         root: str | None = None) -> DataFrame:
     """Warehouse orders merged with the extract's orders: new orders inserted, known
     orders take only the four status times from the extract."""
-    raw = read_extract(spark, folder, "deliveries_raw")
-    merged = merge.upsert_order_status(read_warehouse(spark, folder).orders,
-                                       normalize.extract_orders(raw, run_ts), run_ts)
-    return _merged_table(spark, "upsert_order_status", root, "orders", merged,
-                         [table_path(folder, "wh_orders"), table_path(folder, "deliveries_raw")],
-                         _stamp(run_ts))
-
-
-def insert_new_orders(spark: SparkSession, folder: str, run_ts: datetime = schemas.DEFAULT_RUN_TS,
-                      root: str | None = None) -> DataFrame:
-    """Warehouse orders plus the extract's orders the warehouse does not know yet."""
-    raw = read_extract(spark, folder, "deliveries_raw")
-    merged = merge.insert_if_absent(read_warehouse(spark, folder).orders,
-                                    normalize.extract_orders(raw, run_ts), ["order_id"])
-    return _merged_table(spark, "insert_new_orders", root, "orders", merged,
-                         [table_path(folder, "wh_orders"), table_path(folder, "deliveries_raw")],
-                         _stamp(run_ts))
+    return _merge_order_batches(spark, folder, "upsert_order_status", root, [("deliveries_raw", run_ts)])
 
 
 def apply_delivery_updates(spark: SparkSession, folder: str,
@@ -239,17 +245,34 @@ def apply_delivery_updates(spark: SparkSession, folder: str,
                            second_ts: datetime = schemas.DEFAULT_RUN_TS,
                            root: str | None = None) -> DataFrame:
     """Merge the first extract, then the next day's extract, into the warehouse orders,
-    writing the orders table after each batch."""
-    root = _root(spark, "apply_delivery_updates", root)
-    current = read_warehouse(spark, folder).orders
-    inputs = [table_path(folder, "wh_orders")]
-    for name, ts in (("deliveries_raw", first_ts), ("delivery_updates", second_ts)):
+    writing the months that each batch touches."""
+    return _merge_order_batches(spark, folder, "apply_delivery_updates", root,
+                                [("deliveries_raw", first_ts), ("delivery_updates", second_ts)])
+
+
+def _merge_order_batches(spark: SparkSession, folder: str, job: str, root: str | None,
+                         batches: list[tuple[str, datetime]]) -> DataFrame:
+    table_dir = f"{_root(spark, job, root)}/{tables.path_id(folder)}/orders"
+    months = _stored_orders(spark, folder, table_dir)
+    inputs, stamps = [table_path(folder, "wh_orders")], []
+    for name, ts in batches:
         inputs.append(table_path(folder, name))
+        stamps.append(_stamp(ts))
         batch = normalize.extract_orders(read_extract(spark, folder, name), ts)
-        merged = merge.upsert_order_status(current, batch, ts)
-        version = tables.fingerprint(spark, inputs, _stamp(ts))
-        current = spark.read.parquet(tables.replace_table(merged, root, "orders", version))
-    return current
+        months = merge_order_months(spark, table_dir, months, batch, ts, tables.fingerprint(spark, inputs, *stamps))
+    return _read_orders(spark, table_dir, months)
+
+
+def insert_new_orders(spark: SparkSession, folder: str, run_ts: datetime = schemas.DEFAULT_RUN_TS,
+                      root: str | None = None) -> DataFrame:
+    """Warehouse orders plus the extract's orders the warehouse does not know yet, which are
+    appended without rewriting any stored order."""
+    table_dir = f"{_root(spark, 'insert_new_orders', root)}/{tables.path_id(folder)}/orders"
+    months = _stored_orders(spark, folder, table_dir)
+    batch = normalize.extract_orders(read_extract(spark, folder, "deliveries_raw"), run_ts)
+    new = merge.new_rows_for_keys(_read_orders(spark, table_dir, months), batch, ["order_id"])
+    version = tables.fingerprint(spark, [table_path(folder, n) for n in ("wh_orders", "deliveries_raw")], _stamp(run_ts))
+    return _read_orders(spark, table_dir, monthly.write_months(new, table_dir, version, months, append=True))
 
 
 def customer_retention_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

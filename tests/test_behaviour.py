@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelmart.operators import keys, merge, normalize
-from parcelmart.plans import analytics, extract, jobs, streams
+from parcelmart.plans import analytics, extract, jobs, marts, streams
 from parcelmart.sources.extract import read_extract, read_warehouse
 
 
@@ -247,26 +247,59 @@ def test_tsv_round_trip_keeps_awkward_text(spark, workdir):
     assert back == {i: (v if v != "" else None) for i, v in enumerate(values)}
 
 
-def test_models_score_every_row_and_report_holdout_metrics(spark, sf001):
-    risk = analytics.cancellation_risk_model(spark, sf001)
-    r = risk.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.isnan("risk")).alias("nan"),
-                 F.min("risk").alias("lo"), F.max("risk").alias("hi"), F.first("holdout_auc").alias("auc")).first()
-    scored = normalize.extract_orders(read_extract(spark, sf001)).count()
-    assert r.n == scored and r.nan == 0 and 0.0 <= r.lo <= r.hi <= 1.0 and 0.0 <= r.auc <= 1.0
+def test_cancellation_risk_tells_later_orders_apart(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    risk = analytics.cancellation_risk_model(spark, folder)
+    r = risk.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.isnan("risk")).alias("nan"), F.min("risk").alias("lo"),
+                 F.max("risk").alias("hi"), F.count_if("predicted_cancel").alias("canceled"),
+                 F.first("holdout_auc").alias("auc")).first()
+    known = read_warehouse(spark, folder).orders
+    new = normalize.extract_orders(read_extract(spark, folder)).join(known, "order_id", "left_anti").count()
+    assert r.n == new and r.nan == 0 and 0.0 <= r.lo <= r.hi <= 1.0
+    assert r.auc >= 0.55 and r.canceled > 0
 
-    duration = analytics.delivery_duration_model(spark, sf001)
-    pending = read_warehouse(spark, sf001).orders.where(
-        F.col("delivered_at").isNull() & F.col("canceled_at").isNull()).count()
+
+def test_delivery_minutes_beat_the_mean(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    duration = analytics.delivery_duration_model(spark, folder)
+    pending = read_warehouse(spark, folder).orders.where("delivered_at IS NULL AND canceled_at IS NULL").count()
     d = duration.agg(F.count(F.lit(1)).alias("n"), F.min("predicted_minutes").alias("lo"),
                      F.first("holdout_rmse").alias("rmse"), F.first("baseline_rmse").alias("base")).first()
-    assert d.n == pending and (d.n == 0 or d.lo >= 0.0)
-    assert d.n == 0 or d.rmse <= d.base * 1.1
-
-    forecast = analytics.item_demand_forecast(spark, sf001)
-    f = forecast.agg(F.count(F.lit(1)).alias("n"), F.min("forecast_units").alias("lo"),
-                     F.first("holdout_rmse").alias("rmse"), F.first("naive_rmse").alias("naive"),
-                     F.count_distinct("week_start").alias("weeks")).first()
-    assert f.n > 0 and f.lo >= 0.0 and f.weeks == 1 and f.rmse <= f.naive * 1.1
+    assert d.n == pending > 0 and d.lo >= 0.0 and d.rmse < d.base
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_is_near_recent_weeks_and_beats_repeating_the_last(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    f = analytics.item_demand_forecast(spark, folder).agg(
+        F.sum("forecast_units").alias("units"), F.min("forecast_units").alias("lo"), F.first("week_start").alias("week"),
+        F.first("holdout_rmse").alias("rmse"), F.first("naive_rmse").alias("naive")).first()
+    daily = marts.product_sales_daily(spark, folder)
+    age = F.datediff(F.lit(f.week), "sale_date")
+    recent = daily.where((age > 0) & (age <= 28)).agg(F.sum("total_ordered_quantity")).first()[0] / 4
+    assert f.lo >= 0.0 and abs(f.units - recent) <= 0.3 * recent and f.rmse < f.naive
+
+
+def test_bounded_counters_keep_their_error_with_many_more_items(spark):
+    from parcelmart.operators.approx import top_k_heavy_hitters
+
+    # 20,000 items against 100 counters, in batches of 1,000 rows; item i < 12 sells 1,000 more than item i + 1.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    try:
+        rare = spark.range(100_000).select(F.lit(1).alias("g"), (F.col("id") % 20_000 + 100).alias("item"), F.lit(1).alias("n"))
+        often = spark.range(12).select(F.lit(1).alias("g"), F.col("id").alias("item"), F.explode(F.sequence(
+            F.lit(1), (F.lit(13) - F.col("id")) * 10)).alias("n")).withColumn("n", F.lit(100))
+        rows = rare.unionByName(often).repartition(4)
+        total = rows.agg(F.sum("n")).first()[0]
+        top = {r["item"]: r.estimated for r in top_k_heavy_hitters(rows, ["g"], "item", "n", error=0.01).collect()}
+        one_each = top_k_heavy_hitters(rare.limit(20_000), ["g"], "item", "n", error=0.01).count()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(top) == 10 and one_each == 10
+    for item, estimate in top.items():
+        true = (13 - item) * 1000 if item < 12 else 5
+        assert true - 0.01 * total <= estimate <= true
+    assert set(range(8)) <= set(top)
 
 
 def test_profile_matches_files(spark, sf0001):

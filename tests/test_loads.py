@@ -60,3 +60,21 @@ def test_every_store_day_has_one_best_seller_even_without_dates_or_items(spark,
     uneven = best.groupBy("sale_date", "store_id").agg(
         F.sum("is_daily_top_product").alias("top"), F.sum("is_daily_worst_product").alias("worst")).where("top != 1 or worst != 1")
     assert best.where("sale_date is null").count() > 0 and uneven.count() == 0
+
+
+def test_merges_leave_untouched_months_alone(spark, sf0001, workdir):
+    table_dir = f"{workdir}/orders"
+    months = jobs._stored_orders(spark, sf0001, table_dir)
+    november = read_warehouse(spark, sf0001).orders.where("month(created_at) = 11").withColumn("paid_at", F.col("created_at"))
+    merged = jobs.merge_order_months(spark, table_dir, months, november, jobs.schemas.DEFAULT_RUN_TS, "later")
+    assert [m for m in months if merged[m] != months[m]] == ["2024_11"] and len(months) > 1
+    again = jobs._read_orders(spark, table_dir, merged)
+    assert again.count() == read_warehouse(spark, sf0001).orders.count()
+    assert again.where("month(created_at) = 11 AND NOT paid_at <=> created_at").count() == 0
+
+
+def test_new_orders_are_appended(spark, sf0001, workdir):
+    before = read_warehouse(spark, sf0001).orders
+    after = jobs.insert_new_orders(spark, sf0001, root=workdir)
+    assert before.exceptAll(after).count() == 0
+    assert len({f.split("version=")[1].split("/")[0] for f in after.inputFiles()}) == 2
