@@ -26,9 +26,10 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: list[str | Column],
     partitioning. Numbering restarts at 1 on every call."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
-    ordered = (df.repartitionByRange(parts, *order)
+    # Without a number, adaptive execution merges small ranges by their measured size.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ordered = (ranged
                .sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))
