@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Two steps alternate until nothing changes: each node hands its larger neighbours to its
     smallest neighbour, then its smaller ones. Minima are pre-aggregated, so no node's
-    neighbours are ever gathered in one place. Every round is checkpointed."""
+    neighbours are ever gathered in one place. Every round is checkpointed, and so are the minima:
+    a join that reads them ready-made can be split where one node has very many links."""
     checkpoint_dir(links.sparkSession)
     edges = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
@@ -22,10 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).checkpoint()
         large = (both.where("b > a").join(least, "a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct().checkpoint())
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        least = large.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
         edges = (large.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(least.select("a", F.col("low").alias("b"))).distinct().checkpoint())
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

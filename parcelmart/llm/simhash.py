@@ -272,7 +272,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     roots = connected_components(linked_fingerprints(distinct, max_bits).checkpoint())
     rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     rooted = rooted.checkpoint()
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Aggregated beforehand, so that the join can split a root with very many members.
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).checkpoint()
     members = rooted.join(smallest, "root").select("fp", "component_id").checkpoint()
     return marked.join(members, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
