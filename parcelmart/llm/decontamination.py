@@ -1,9 +1,8 @@
 """Benchmark decontamination: find test items that were copied, whole or edited, into documents.
 
-Word triples of the test items are counted over the whole corpus. For every item the rarest of
-its triples become seeds: enough of them that any copy with at least the wanted similarity still
-holds one. Where a document contains a seed, the item is aligned with the words around it
-(Smith-Waterman), so changed, missing and added words are allowed for.
+Wherever a document holds three successive words of an item, the whole item is aligned with the
+words around them, so changed, missing and added words are allowed for, also close to either end
+of the copy. All triples of an item are looked up: any of them may be the one that edits have left.
 
 The test items are the small side. They are handled in blocks of a fixed number of items, each
 block in one pass over the documents, so what is sent to the tasks does not grow with either
@@ -23,8 +22,9 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 3
-#: Points for a wrong or missing word; a right one gives 1.
-PENALTY = 1
+#: Points for a right word; a wrong, missing or added one costs 1. High enough that a right word
+#: behind several added ones still counts, low enough that words far from the copy do not.
+RIGHT = 5
 #: Items handled in one pass over the documents.
 ITEMS_AT_ONCE = 20_000
 #: Cells aligned at once inside a task; bounds its memory.
@@ -32,12 +32,18 @@ CELLS_AT_ONCE = 4_000_000
 
 
 class _Triples:
-    """Word triples of a block of items as integers; words that no item has cannot be in a seed."""
+    """Word triples of a block of items as sorted integers, each with its item and its place there."""
 
     def __init__(self, items: list[list[str]]) -> None:
         self.number = {w: k for k, w in enumerate(sorted({w for words in items for w in words}))}
         self.items = [self.of(words) for words in items]
-        self.known = np.unique(np.concatenate([np.empty(0, np.int64), *map(self.keys, self.items)]))
+        self.sizes = np.array([len(words) for words in items])
+        found = [self.keys(words) for words in self.items]
+        key = np.concatenate(found)
+        order = np.argsort(key, kind="stable")
+        self.key = key[order]
+        self.item = np.repeat(np.arange(len(items)), self.sizes - SEED_WORDS + 1)[order]
+        self.inside = np.concatenate([np.arange(len(keys)) for keys in found])[order]
 
     def of(self, words: list[str]) -> np.ndarray:
         get = self.number.get
@@ -49,6 +55,22 @@ class _Triples:
         a, b, c = words[:-2], words[1:-1], words[2:]
         return np.where((a < 0) | (b < 0) | (c < 0), -1, (a << 42) | (b << 21) | c)
 
+    def places(self, words: np.ndarray) -> set[tuple[int, int]]:
+        """Items that share a triple with a document, and in which stretch of it, counted in
+        lengths of the item, a copy would begin."""
+        keys = self.keys(words)
+        first = np.searchsorted(self.key, keys)
+        n = np.searchsorted(self.key, keys, "right") - first
+        hits, out = np.flatnonzero(n), set()
+        for some in np.split(hits, np.flatnonzero(np.diff(np.cumsum(n[hits]) // CELLS_AT_ONCE)) + 1):
+            times = n[some]
+            at = np.repeat(first[some] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            k = self.item[at]
+            part = (np.repeat(some, times) - self.inside[at]) // self.sizes[k]
+            both = np.unique((k << 32) + part + 1)  # a copy may lack its beginning: -1 is possible
+            out.update(zip((both >> 32).tolist(), ((both & 0xFFFFFFFF) - 1).tolist()))
+        return out
+
 
 def _words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
@@ -69,36 +91,18 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tupl
 
 
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Best local alignment of one item with each window (rows of word numbers): how many words
-    agree in it, and at which word of the window it ends."""
+    """Best alignment of one whole item with each window (rows of word numbers), beginning and ending
+    anywhere in it: how many words agree, and after how many words of the window it ends."""
     # Score and agreeing words travel in one number, the score in the upper part.
     unit, width = 1 << 20, windows.shape[1]
-    slope = np.arange(width + 1) * PENALTY * unit
+    slope = np.arange(width + 1) * unit
     row = np.zeros((len(windows), width + 1), np.int64)
-    best, end = np.zeros(len(windows), np.int64), np.zeros(len(windows), np.int64)
     for word in item:
-        diagonal = row[:, :-1] + np.where(windows == word, unit + 1, -PENALTY * unit)
-        new = np.zeros_like(row)
-        new[:, 1:] = np.maximum(diagonal, row[:, 1:] - PENALTY * unit)
-        new = np.maximum.accumulate(new + slope, axis=1) - slope  # words of the window left out
-        row = np.where(new < unit, 0, new)
-        at = row.argmax(axis=1)
-        top = row[np.arange(len(row)), at]
-        end = np.where(top > best, at, end)
-        best = np.maximum(best, top)
-    return best % unit, end
-
-
-def _seeds(triples: _Triples, seen: dict[int, int], similarity: float) -> dict[int, list[tuple[int, int]]]:
-    """For each seed: the items and the positions in them where it stands."""
-    seeds = defaultdict(list)
-    for k, words in enumerate(triples.items):
-        keys = triples.keys(words)
-        # Each changed word spoils up to three triples; one more than that must survive.
-        enough = min(len(keys), int((1 - similarity) * len(words) + 1e-9) * SEED_WORDS + 1)
-        for at in sorted(range(len(keys)), key=lambda i: (seen.get(int(keys[i]), 0), i))[:enough]:
-            seeds[int(keys[at])].append((k, at))
-    return dict(seeds)
+        new = row - unit  # the item's word is missing
+        new[:, 1:] = np.maximum(new[:, 1:], row[:, :-1] + np.where(windows == word, RIGHT * unit + 1, -unit))
+        row = np.maximum.accumulate(new + slope, axis=1) - slope  # words of the window left out
+    end = row.argmax(axis=1)
+    return row[np.arange(len(row)), end] % unit, end
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -107,39 +111,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
     at least ``similarity`` of the item's words appear in one alignment; ``last_word`` is the place
     in the document where the best one ends.
 
-    Words are compared in lower case and without punctuation. Items of fewer than three words,
-    null or empty ones have no seeds and match nothing; null documents contain nothing. Rows that
-    repeat a document and an item are returned once."""
+    Words are compared in lower case and without punctuation. A copy must still hold three successive
+    words of the item, so items of fewer words, null or empty ones match nothing; null documents
+    contain nothing. Rows that repeat a document and an item are returned once."""
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kinds = [source.schema["doc_id"].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, similarity double, last_word long"
     result = spark.createDataFrame([], schema)
     for ids, items in _blocks(benchmark, item_col, item_text_col):
-        triples = _Triples(items)
-        shared = spark.sparkContext.broadcast(triples)
+        shared = spark.sparkContext.broadcast((ids, _Triples(items)))
 
-        def counted(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            t = shared.value
-            total = np.zeros(len(t.known), np.int64)
-            for b in batches:
-                for text in b["text"]:
-                    keys = t.keys(t.of(_words(text)))
-                    at = np.searchsorted(t.known, keys := keys[keys >= 0])
-                    at[at == len(t.known)] = 0
-                    np.add.at(total, at[t.known[at] == keys], 1)
-            yield pd.DataFrame({"key": t.known, "n": total})[total > 0]
-
-        # As many counts as the block has triples.
-        seen = {r["key"]: r["n"] for r in source.select("text").mapInPandas(counted, "key long, n long")
-                .groupBy("key").agg(F.sum("n").alias("n")).toLocalIterator()}
-        probes = spark.sparkContext.broadcast((ids, _seeds(triples, seen, similarity)))
-
-        def aligned(batches: Iterator[pd.DataFrame], shared=shared, probes=probes) -> Iterator[pd.DataFrame]:
-            t, (names, seeds) = shared.value, probes.value
-            known = np.array(sorted(seeds), np.int64)
+        def aligned(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            names, t = shared.value
             for b in batches:
-                found = _aligned(b["text"], t, seeds, known, similarity)
+                found = _aligned(b["text"], t, similarity)
                 yield pd.DataFrame({"doc_id": b["doc_id"].to_numpy()[[d for d, *_ in found]] if found else [],
                                     "item_id": [names[k] for _, k, *_ in found],
                                     "similarity": [s for *_, s, _ in found], "last_word": [e for *_, e in found]})
@@ -149,7 +135,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
         F.max("similarity").alias("similarity"), F.max_by("last_word", F.struct("similarity", "last_word")).alias("last_word"))
 
 
-def _aligned(texts: pd.Series, t: _Triples, seeds: dict, known: np.ndarray, similarity: float) -> list[tuple]:
+def _aligned(texts: pd.Series, t: _Triples, similarity: float) -> list[tuple]:
     """(row, item, similarity, last word) of every copy in a batch of texts."""
     windows: dict[int, list[tuple[int, int, np.ndarray]]] = defaultdict(list)
     out = []
@@ -162,23 +148,21 @@ def _aligned(texts: pd.Series, t: _Triples, seeds: dict, known: np.ndarray, simi
                        for i in np.flatnonzero(share >= similarity - 1e-9))
         windows.clear()
 
-    cells = 0
+    cells, present = 0, np.zeros(len(t.number) + 2, bool)  # the last two: unknown words, no word
     for row, text in enumerate(texts):
         words = t.of(_words(text))
-        keys = t.keys(words)
-        at = np.searchsorted(known, keys)
-        at[at == len(known)] = 0
-        places = set()
-        for i in np.flatnonzero(known[at] == keys) if len(known) else ():
-            for k, inside in seeds[int(keys[i])]:
-                places.add((k, (int(i) - inside) // len(t.items[k])))
-        for k, part in places:
+        for k, part in t.places(words):
             # The copy begins in this stretch of the document; words may have been added to it.
             size = len(t.items[k])
             start = part * size - size // 2
             window = np.full(3 * size, -2, np.int64)
             a, b = max(0, start), min(len(words), start + 3 * size)
             window[a - start: b - start] = words[a:b]
+            present[window] = True
+            enough = present[t.items[k]].sum() >= (similarity - 1e-9) * size
+            present[window] = False
+            if not enough:  # no alignment can find words that are not there
+                continue
             windows[k].append((row, start, window))
             cells += 3 * size
         if cells > CELLS_AT_ONCE:

@@ -162,6 +162,21 @@ def test_copied_and_edited_items_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()) == [0, 3, 4, 5]
 
 
+def test_copies_edited_near_their_ends_or_with_added_words_are_found(spark):
+    item = words(60, 15).split()
+    ends, added, less = item.copy(), item.copy(), item.copy()
+    ends[1], ends[-2] = "zz", "yy"
+    # Words are changed and added so that only one triple of the item is left.
+    added[4], added[8] = "zz", "yy"
+    for at in (13, 11, 2):
+        added.insert(at, "xx")
+    less[1], less[7], less[-2], less[4] = "zz", "yy", "xx", "vv"
+    docs = spark.createDataFrame([(k, f"{words(61, 40)} {' '.join(t)} {words(62, 40)}") for k, t in enumerate((ends, added, less))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (round(r.similarity, 2), r.last_word) for r in decontamination.contaminated(docs, bench).collect()}
+    assert found == {0: (0.87, 54), 1: (0.87, 57)}
+
+
 def test_licences_follow_their_rules_in_order(spark):
     bsd = [licenses.SENTENCES[x] for x in ("BsdGrant", "BsdSource", "BsdBinary", "BsdNoEndorsing")]
     texts = ["no such thing", None, "", "Foo bar\nReleased under the MIT License.\nmore", ".\n".join(bsd) + ".", ".\n".join(bsd[:3]) + ".",
