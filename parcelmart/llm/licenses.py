@@ -65,6 +65,8 @@ RULES = [
 #: Every known sentence holds one of these words, so texts without any need no closer look.
 HINT = r"(?i)licen[cs]|permission|permitted|warrant|redistribut"
 SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
+#: Marks of comment lines that consist of letters; all others vanish with the punctuation.
+LETTER_MARK = r"(?im)^[ \t]*@?(?:rem|dnl|c)[ \t]+"
 
 
 def plain_words(sentence: str) -> str:
@@ -76,13 +78,21 @@ def _plain_words(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
+def _whole_lines() -> str:
+    """Pattern of known sentences that begin and end with a line, however they are wrapped."""
+    known = sorted({plain_words(s) for s in SENTENCES.values()}, key=len, reverse=True)
+    wrapped = "|".join(s.replace(" ", "[^a-zA-Z0-9]++") for s in known)
+    return rf"(?i)(?:^|\n)[^a-zA-Z0-9\n]*+({wrapped})(?=[^a-zA-Z0-9\n]*+(?:\n|\z))"
+
+
 def _identifiers(text: Column) -> Column:
     known = F.create_map(*[F.lit(x) for name, s in SENTENCES.items() for x in (plain_words(s), name)])
     # The colon of a licence tag ends no sentence.
-    sentences = F.split(F.regexp_replace(text, r"(?i)(SPDX-License-Identifier):", "$1"), SENTENCE_END)
-    # A sentence may run over several lines, or a notice may stand on a line of its own among others.
+    sentences = F.split(F.regexp_replace(F.regexp_replace(text, LETTER_MARK, ""), r"(?i)(SPDX-License-Identifier):", "$1"), SENTENCE_END)
+    # A sentence may run over several lines, or follow lines without a full stop, such as a copyright
+    # line, a title or an empty line of a comment.
     pieces = F.flatten(F.transform(F.filter(sentences, lambda s: s.rlike(HINT)), lambda s: F.when(
-        F.contains(s, F.lit("\n")) & F.try_element_at(known, _plain_words(s)).isNull(), F.split(s, "\n")).otherwise(F.array(s))))
+        F.contains(s, F.lit("\n")) & F.try_element_at(known, _plain_words(s)).isNull(), F.regexp_extract_all(s, F.lit(_whole_lines()), 1)).otherwise(F.array(s))))
     return F.filter(F.transform(pieces, lambda s: F.try_element_at(known, _plain_words(s))), lambda x: x.isNotNull())
 
 

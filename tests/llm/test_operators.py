@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from datetime import datetime
 
 import numpy as np
@@ -187,6 +188,18 @@ def test_licences_follow_their_rules_in_order(spark):
     assert all(re.search(licenses.HINT, s) for s in licenses.SENTENCES.values())
 
 
+def test_wrapped_licences_are_found_after_copyright_lines(spark):
+    # Made-up headers: a copyright line without a full stop, then the licence in lines of 60 characters.
+    grant = textwrap.wrap(". ".join(licenses.SENTENCES[x] for x in ("MitGrant", "MitKeepNotice", "MitAsIs")) + ".", 60)
+    lines = ["Copyright (c) 2020 J. Doe", "", *grant]
+    texts = ["/*\n" + "\n".join(f" * {x}".rstrip() for x in lines) + "\n */\nint x;", "\n".join(f"# {x}".rstrip() for x in lines),
+             "\n".join([lines[0], *grant]), "\r\n".join(f"REM {x}" for x in lines), "\n".join(["#!/bin/sh", *(f"# {x}" for x in grant)]),
+             "Copyright 2020 Jane Doe\nLicensed under the\nMIT License\nint x;", "It is not released under the\nMIT License"]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == [["MIT"]] * 6 + [[]]
+    assert all(r.sentences == ["MitGrant", "MitKeepNotice", "MitAsIs"] for r in found[:5])
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     said = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Yo"), (1, 2, "bob", "Yo"), (1, 3, None, "?"), (1, 70, "ann", None), (2, 0, "system", "x")]
     rows = chat.rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn long, speaker string, text string")).collect()
