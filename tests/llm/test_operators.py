@@ -200,6 +200,20 @@ def test_wrapped_licences_are_found_after_copyright_lines(spark):
     assert all(r.sentences == ["MitGrant", "MitKeepNotice", "MitAsIs"] for r in found[:5])
 
 
+def test_common_licences_tags_and_own_sentences_are_known(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n"
+           "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    want = {"This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+            gnu.format("General", 2): ["GPL-2.0-or-later"], gnu.format("Lesser General", 2.1): ["LGPL-2.1-or-later"], gnu.format("Affero General", 3): ["AGPL-3.0-or-later"],
+            "This is free and unencumbered software released into the public domain.": ["Unlicense"], "CC0 1.0 Universal": ["CC0-1.0"], "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+            "// SPDX-License-Identifier: BSD-3-Clause\nint x;": ["BSD-3-Clause"], "/* SPDX-License-Identifier: ISC */": ["ISC"], "# SPDX-License-Identifier: GPL-2.0": ["GPL-2.0-only"],
+            "# SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"], "# SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"], "Free for the crew.": ["Crew"]}
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    found = licenses.scan(docs, sentences=licenses.SENTENCES | {"Crew": "Free for the crew"}, rules=[("Crew", ["Crew"]), *licenses.RULES]).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == list(want.values())
+    assert licenses.scan(docs).where("size(licenses) > 0").count() == len(want) - 1
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     said = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Yo"), (1, 2, "bob", "Yo"), (1, 3, None, "?"), (1, 70, "ann", None), (2, 0, "system", "x")]
     rows = chat.rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn long, speaker string, text string")).collect()
