@@ -2,8 +2,8 @@
 
 Each stage is a function of ``(spark, docs, folder)`` that works on what the stage before it has
 kept; ``folder`` holds the tables of labels and benchmark items. All but the last return the
-columns of documents. Rows without an id are judged by the classifier and the exact
-deduplication; the other filters leave them alone, as nothing tells such rows apart.
+columns of documents. Rows are told apart by id and text together, so that missing and repeated
+ids are filtered like all others.
 """
 
 from __future__ import annotations

@@ -126,7 +126,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
             names, t = shared.value
             for b in batches:
                 found = _aligned(b["text"], t, similarity)
-                yield pd.DataFrame({"doc_id": b["doc_id"].to_numpy()[[d for d, *_ in found]] if found else [],
+                yield pd.DataFrame({"doc_id": b["doc_id"].to_numpy()[np.array([d for d, *_ in found], int)],
                                     "item_id": [names[k] for _, k, *_ in found],
                                     "similarity": [s for *_, s, _ in found], "last_word": [e for *_, e in found]})
 
@@ -172,9 +172,9 @@ def _aligned(texts: pd.Series, t: _Triples, similarity: float) -> list[tuple]:
     return out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """The given rows, all columns as they are, without those that contain a copied test item.
-    Rows without an id stay."""
-    found = contaminated(docs, benchmark, similarity, id_col, text_col).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(found, docs[id_col] == F.col("_leak"), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, text_col: str = "text") -> DataFrame:
+    """The given rows, all columns as they are, without those that contain a copied test item. Only
+    the text decides, so ids may be missing or repeated."""
+    keyed = docs.withColumn("_text_key", F.unhex(F.sha2(F.col(text_col), 256)))
+    found = contaminated(keyed, benchmark, similarity, "_text_key", text_col).select(F.col("doc_id").alias("_leak")).distinct()
+    return keyed.join(found, keyed["_text_key"] == found["_leak"], "left_anti").drop("_text_key")

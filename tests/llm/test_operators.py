@@ -200,6 +200,16 @@ def test_wrapped_licences_are_found_after_copyright_lines(spark):
     assert all(r.sentences == ["MitGrant", "MitKeepNotice", "MitAsIs"] for r in found[:5])
 
 
+def test_filters_tell_rows_with_missing_or_repeated_ids_apart(spark):
+    a, b, c, item = words(70, 600), words(71, 600), words(72, 600), words(73, 20)
+    rows = [(1, a), (5, a + " x"), (5, b), (6, b + " x"), (None, a + " y"), (None, c), (None, c + " x")]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:600]) for r in left) == sorted([(0, c[:600]), (1, a[:600]), (5, b[:600])])
+    docs = spark.createDataFrame([(5, a), (5, f"{b} {item}"), (None, f"{c} {item}"), (None, c)], "doc_id long, text string")
+    clean = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in clean) == sorted([(5, a), (0, c)])
+
+
 def test_common_licences_tags_and_own_sentences_are_known(spark):
     gnu = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\n"
            "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
