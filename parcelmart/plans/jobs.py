@@ -15,6 +15,7 @@ Reading a written table back also cuts the lineage before the next step.
 
 from __future__ import annotations
 
+import json
 import logging
 import secrets
 from datetime import datetime
@@ -127,9 +128,8 @@ def append_extract_batch(spark: SparkSession, folder: str, root: str | None = No
     # Each folder has a staging table of its own, so that extracts of different sources never mix.
     table_dir = f"{_root(spark, 'append_extract_batch', root)}/{tables.path_id(folder)}/staging"
     for name in ("deliveries_raw", "delivery_updates"):
-        path = table_path(folder, name)
-        batch = f"{name}-{tables.extract_id(spark, path)}"
-        tables.append_batch(read_extract(spark, folder, name), table_dir, batch)
+        extract = read_extract(spark, folder, name)
+        tables.append_batch(extract, table_dir, f"{name}-{tables.extract_id(extract)}")
     return spark.read.parquet(table_dir).drop("batch")
 
 
@@ -211,26 +211,35 @@ def upsert_stores(spark: SparkSession, folder: str, run_ts: datetime = schemas.D
                          _stamp(run_ts))
 
 
-def _stored_orders(spark: SparkSession, folder: str, table_dir: str) -> monthly.Months:
-    """The warehouse orders of ``folder``, stored by creation month."""
+def _stored_orders(spark: SparkSession, folder: str, table_dir: str) -> monthly.Parts:
+    """The warehouse orders of ``folder``, stored by creation month but not published."""
     base = tables.fingerprint(spark, [table_path(folder, "wh_orders")], "base")
-    return monthly.write_months(read_warehouse(spark, folder).orders, table_dir, base)
+    return monthly.write_parts(monthly.with_part(read_warehouse(spark, folder).orders), table_dir, base)
 
 
-def merge_order_months(spark: SparkSession, table_dir: str, months: monthly.Months, batch: DataFrame,
-                       load_ts: datetime, version: str) -> monthly.Months:
+def _publish_orders(spark: SparkSession, table_dir: str, parts: monthly.Parts) -> monthly.Parts:
+    """Make this the current orders table, unless it is or once was: a repeated batch changes nothing,
+    and readers never see an older table again."""
+    text = json.dumps(parts, sort_keys=True)
+    if not tables.was_current(spark, table_dir, text):
+        tables.set_current(spark, table_dir, text)
+    return parts
+
+
+def merge_order_months(spark: SparkSession, table_dir: str, months: monthly.Parts, batch: DataFrame,
+                       load_ts: datetime, version: str) -> monthly.Parts:
     """Merge a batch of orders into the stored ones, rewriting only the months that hold its orders."""
-    stored = monthly.read_months(spark, table_dir, months)
+    stored = monthly.read_parts(spark, table_dir, months)
     ids = batch.select("order_id")
-    new = monthly.with_month(batch).join(stored.select("order_id"), "order_id", "left_anti")
-    touched = [r[0] for r in stored.join(ids, "order_id", "left_semi").select("month")
-               .unionByName(new.select("month")).distinct().collect()]  # one short name a month
-    merged = merge.upsert_order_status(stored.where(F.col("month").isin(touched)).drop("month"), batch, load_ts)
-    return monthly.write_months(merged, table_dir, version, months)
+    new = monthly.with_part(batch).join(stored.select("order_id"), "order_id", "left_anti")
+    touched = [r[0] for r in stored.join(ids, "order_id", "left_semi").select("part")
+               .unionByName(new.select("part")).distinct().collect()]  # one short name a month
+    merged = merge.upsert_order_status(stored.where(F.col("part").isin(touched)).drop("part"), batch, load_ts)
+    return monthly.write_parts(monthly.with_part(merged), table_dir, version, months)
 
 
-def _read_orders(spark: SparkSession, table_dir: str, months: monthly.Months) -> DataFrame:
-    return monthly.read_months(spark, table_dir, months).select(*schemas.ORDERS_OUTPUT_COLUMNS)
+def _read_orders(spark: SparkSession, table_dir: str, months: monthly.Parts) -> DataFrame:
+    return monthly.read_parts(spark, table_dir, months).select(*schemas.ORDERS_OUTPUT_COLUMNS)
 
 
 def upsert_order_status(spark: SparkSession, folder: str, run_ts: datetime = schemas.DEFAULT_RUN_TS,
@@ -259,7 +268,8 @@ def _merge_order_batches(spark: SparkSession, folder: str, job: str, root: str |
         inputs.append(table_path(folder, name))
         stamps.append(_stamp(ts))
         batch = normalize.extract_orders(read_extract(spark, folder, name), ts)
-        months = merge_order_months(spark, table_dir, months, batch, ts, tables.fingerprint(spark, inputs, *stamps))
+        months = _publish_orders(spark, table_dir, merge_order_months(
+            spark, table_dir, months, batch, ts, tables.fingerprint(spark, inputs, *stamps)))
     return _read_orders(spark, table_dir, months)
 
 
@@ -272,7 +282,8 @@ def insert_new_orders(spark: SparkSession, folder: str, run_ts: datetime = schem
     batch = normalize.extract_orders(read_extract(spark, folder, "deliveries_raw"), run_ts)
     new = merge.new_rows_for_keys(_read_orders(spark, table_dir, months), batch, ["order_id"])
     version = tables.fingerprint(spark, [table_path(folder, n) for n in ("wh_orders", "deliveries_raw")], _stamp(run_ts))
-    return _read_orders(spark, table_dir, monthly.write_months(new, table_dir, version, months, append=True))
+    months = monthly.write_parts(monthly.with_part(new), table_dir, version, months, append=True)
+    return _read_orders(spark, table_dir, _publish_orders(spark, table_dir, months))
 
 
 def customer_retention_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -457,7 +468,7 @@ def normalize_insert_only(spark: SparkSession, folder: str, run_ts: datetime = s
     root = f"{_root(spark, 'normalize_insert_only', root)}/{tables.path_id(folder)}"
     base = read_warehouse(spark, folder).as_dict()
     raw = read_extract(spark, folder, "deliveries_raw")
-    batch_id = tables.extract_id(spark, table_path(folder, "deliveries_raw"))
+    batch_id = tables.extract_id(raw)
     stamp = ts_literal(run_ts)
     out = {}
     for name in LAYER_TABLES:

@@ -10,6 +10,7 @@ version that is already complete is reused rather than rewritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelmart.session import new_run_token
 
@@ -115,8 +116,8 @@ def replace_table(df: DataFrame, root: str, name: str, version: str,
 POINTER_PREFIX = "_CURRENT-"
 
 
-def set_current(spark: SparkSession, table_dir: str, version: str) -> None:
-    """Point a table at one of its versions.
+def set_current(spark: SparkSession, table_dir: str, version: str) -> str:
+    """Point a table at one of its versions and return the pointer's name.
 
     Each switch adds a new pointer file named after the time of the switch
     (written under a temporary name, then renamed); readers follow the newest.
@@ -130,6 +131,7 @@ def set_current(spark: SparkSession, table_dir: str, version: str) -> None:
     fs.write_text(tmp, version)
     if not fs.rename(tmp, f"{table_dir}/{name}"):
         raise OSError(f"could not publish pointer {name} in {table_dir}")
+    return name
 
 
 def _pointers(fs: _FS, table_dir: str) -> list[str]:
@@ -147,6 +149,13 @@ def was_current(spark: SparkSession, table_dir: str, version: str) -> bool:
     return any(fs.read_text(f"{table_dir}/{n}").strip() == version for n in reversed(_pointers(fs, table_dir)))
 
 
+def current_pointer(spark: SparkSession, table_dir: str, name: str | None = None) -> tuple[str, str] | None:
+    """Name and text of a table's newest pointer, or of the one with the given name."""
+    fs = _FS(spark, table_dir)
+    found = _pointers(fs, table_dir) if name is None else [name]
+    return (found[-1], fs.read_text(f"{table_dir}/{found[-1]}").strip()) if found else None
+
+
 def current_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of the version the newest pointer of a table names."""
     table_dir = f"{root}/{name}".rstrip("/")
@@ -215,12 +224,15 @@ def path_id(*paths: str) -> str:
     return hashlib.sha1("\n".join(paths).encode()).hexdigest()[:16]
 
 
-def extract_id(spark: SparkSession, path: str) -> str:
-    """A short name for one delivered extract, from its files' paths and lengths.
+def extract_id(df: DataFrame) -> str:
+    """A short name for the rows of a delivered extract, in any order.
 
-    Unlike ``fingerprint`` it survives upgrades of this library and touched files, so an
-    extract that was appended once is recognised for good."""
-    return path_id(*[f"{name}:{length}" for name, length, _ in _data_files(spark, path)])
+    Unlike ``fingerprint`` it depends neither on this library's version nor on file names, so an
+    extract that was loaded once is recognised for good, and a corrected one never passes for it."""
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])  # a hash passes over nulls
+    hashes = [F.xxhash64(*extra, *df.columns, nulls).cast("decimal(38,0)") for extra in ((), (F.lit(1),))]
+    found = df.agg(F.count(F.lit(1)), *[F.sum(h) for h in hashes]).first()
+    return path_id(*map(str, found))
 
 
 def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
