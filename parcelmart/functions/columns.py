@@ -127,10 +127,11 @@ def order_profit(revenue: Column, rule: str = "margin", margin: str = schemas.DE
     """Profit of an order: ``margin`` × revenue, or revenue less delivery cost
     (``rule="less_delivery"``, applied to every order, paid or not)."""
     if rule == "margin":
-        return (revenue * dec(margin, 4, 3)).cast("decimal(38,11)")
+        # Narrow enough that the product keeps all its decimals.
+        return revenue.cast("decimal(33,10)") * dec(margin, 4, 3)
     if rule == "less_delivery":
         delivery = F.coalesce(col(delivery_cost), F.lit(0).cast("decimal(10,2)"))
-        return (revenue - delivery).cast("decimal(38,11)")
+        return (revenue - delivery).cast("decimal(38,13)")
     raise ValueError(f"unknown profit rule {rule!r}")
 
 

@@ -1,8 +1,5 @@
 """Approximate aggregates with stated error bounds, and order-level sampling.
 
-* Distinct customers use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard error; groups whose estimate is small are recounted
-  exactly, so small store-days are exact.
 * Quantiles use Spark's Greenwald-Khanna ``percentile_approx``, which returns
   values from the data with a bounded rank error.
 * Heavy hitters use mergeable counters (Misra-Gries): each task keeps a fixed
@@ -18,18 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct_by_group(df: DataFrame, keys: list[str], value: str, rsd: float = 0.01,
-                             exact_below: int = 110) -> DataFrame:
-    """Estimated distinct ``value`` per group; exact where the estimate is under
-    ``exact_below``, which leaves room for the estimate's error: groups of up to 100 are exact."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (df.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce("_exact", "_est").cast("double").alias("estimated")))
-
-
 def approx_quantiles(df: DataFrame, keys: list[str], value: str,
                      probabilities: tuple[float, ...] = (0.5, 0.9, 0.99),
                      accuracy: int = 10000) -> DataFrame:

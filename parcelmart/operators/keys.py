@@ -16,17 +16,23 @@ from pyspark.sql import functions as F
 from parcelmart.session import checkpoint_dir
 
 
+#: Rows that a range is meant to hold; a range is sorted in one task.
+ROWS_PER_RANGE = 1_000_000
+
+
 def assign_surrogate_key(df: DataFrame, name: str, order_by: list[str | Column],
-                         num_partitions: int | None = None) -> DataFrame:
+                         rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order_by``: names ascending (NULLs first), or
     sort expressions as they are.
 
     The ordering columns must identify rows for the numbering to be
     repeatable; the same input then gets the same ids whatever its
-    partitioning. Numbering restarts at 1 on every call."""
+    partitioning. Numbering restarts at 1 on every call. The number of ranges follows from the
+    number of rows, so a range stays near ``rows_per_range`` whatever the table's size."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = df.checkpoint()  # read three times: to count, to find the ranges and to sort
+    parts = max(spark.sparkContext.defaultParallelism, -(-df.count() // rows_per_range))
     order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
     ordered = (df.repartitionByRange(parts, *order)
                .sortWithinPartitions(*order)

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-import hashlib
+import hmac
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from parcelmart.functions.columns import city_by_keyword, col
+from parcelmart.functions.columns import city_by_keyword
 
-_BLOCK = 64  # bytes in one SHA-256 block
 
+def keyed_token(spark: SparkSession, secret: bytes) -> Callable[[str | Column], Column]:
+    """A function that turns a text column into tokens, HMAC-SHA-256 as 64 hex digits: equal texts get
+    equal tokens, and nobody can compute a text's token without the secret. NULL stays NULL.
 
-def keyed_token(c: str | Column, secret: bytes) -> Column:
-    """HMAC-SHA-256 of a text as 64 hex digits: equal texts get equal tokens, and nobody
-    can compute a text's token without the secret. NULL stays NULL."""
-    key = (hashlib.sha256(secret).digest() if len(secret) > _BLOCK else secret).ljust(_BLOCK, b"\0")
-    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
-    digest = F.unhex(F.sha2(F.concat(inner, col(c).cast("binary")), 256))
-    return F.sha2(F.concat(outer, digest), 256)
+    The secret travels to the tasks as a broadcast. As part of an expression it would be printed with
+    every query plan and kept in event logs."""
+    key = spark.sparkContext.broadcast(secret)
+
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            # A phone stands on many rows of a batch.
+            known = {t: hmac.digest(key.value, t.encode("utf-8", "surrogatepass"), "sha256").hex() for t in texts.dropna().unique()}
+            yield texts.map(known).astype(object).where(texts.notna(), None)
+
+    return F.pandas_udf(tokens, StringType())
 
 
 def mask_personal_data(raw: DataFrame, secret: bytes) -> DataFrame:
     """The extract with phones replaced by keyed tokens and addresses by their city."""
-    masked = {"user_phone": keyed_token("user_phone", secret), "driver_phone": keyed_token("driver_phone", secret),
+    token = keyed_token(raw.sparkSession, secret)
+    masked = {"user_phone": token("user_phone"), "driver_phone": token("driver_phone"),
               "address_text": city_by_keyword("address_text")}
     return raw.select(*[masked[c].alias(c) if c in masked else F.col(c) for c in raw.columns])

@@ -127,17 +127,26 @@ FOREIGN_KEYS = [
 
 def orphan_references(tables: dict[str, DataFrame], fks=FOREIGN_KEYS) -> DataFrame:
     """Per foreign key: child rows whose non-NULL reference has no parent, and the
-    distinct such references (a left anti join per key)."""
-    out = None
-    for name, child, column, parent, parent_key in fks:
-        parents = tables[parent].select(F.col(parent_key).alias(column)).distinct()
-        orphans = (tables[child].select(column).where(F.col(column).isNotNull())
-                   .join(parents, column, "left_anti"))
-        part = orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                           F.count_distinct(column).alias("orphan_values")) \
-            .select(F.lit(name).alias("fk_name"), "orphan_rows", "orphan_values")
-        out = part if out is None else out.unionByName(part)
-    return out
+    distinct such references.
+
+    Every table is read once: its rows name the keys they are and the keys they refer to. All names
+    are counted together, first inside the tasks, and those that no row is are orphans."""
+    named = None
+    for table, df in tables.items():
+        keys = {(parent, key) for _, _, _, parent, key in fks if parent == table}
+        marks = [F.struct(F.lit(parent).alias("parent"), F.col(key).cast("bigint").alias("value"), F.lit("").alias("fk")) for parent, key in sorted(keys)]
+        marks += [F.struct(F.lit(parent).alias("parent"), F.col(column).cast("bigint").alias("value"), F.lit(name).alias("fk"))
+                  for name, child, column, parent, _ in fks if child == table]
+        if marks:
+            part = df.select(F.inline(F.array(*marks))).where("value IS NOT NULL")
+            named = part if named is None else named.unionByName(part)
+    referring = [F.count_if(F.col("fk") == name).alias(f"_{k}") for k, (name, *_) in enumerate(fks)]
+    orphans = named.groupBy("parent", "value").agg(F.count_if(F.col("fk") == "").alias("_is"), *referring).where("_is = 0")
+    sums = orphans.agg(*[f for k in range(len(fks)) for f in (
+        F.coalesce(F.sum(f"_{k}"), F.lit(0)).alias(f"_rows{k}"), F.count_if(F.col(f"_{k}") > 0).alias(f"_values{k}"))])
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("fk_name"), F.col(f"_rows{k}").alias("orphan_rows"), F.col(f"_values{k}").alias("orphan_values"))
+        for k, (name, *_) in enumerate(fks)])))
 
 
 def raise_on_violations(report: DataFrame, count_columns: Sequence[str], what: str) -> None:

@@ -6,16 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.operators import approx, graph, marts, models, normalize
+from parcelmart.operators import approx, graph, marts, models, normalize, store_reports
 from parcelmart.operators.operations import delivery_minutes
 from parcelmart.sources.extract import read_extract, read_warehouse
 
 
 def approx_unique_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per store and creation day (exact for small days)."""
-    orders = read_warehouse(spark, folder).orders.withColumn("order_date", F.to_date("created_at"))
-    est = approx.approx_distinct_by_group(orders, ["order_date", "store_id"], "user_id")
-    return est.select("order_date", "store_id", F.col("estimated").alias("estimated_customers"))
+    days = store_reports.customer_sketches(read_warehouse(spark, folder).orders)
+    return days.select("order_date", "store_id", F.theta_sketch_estimate("customers").cast("double").alias("estimated_customers"))
 
 
 def approx_delivery_minutes_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.operators import insights, keys, marts, normalize, operations, quality
+from parcelmart.operators import contacts, insights, keys, marts, normalize, operations, quality
 from parcelmart.sources.extract import read_extract, read_warehouse
 
 
@@ -142,3 +142,14 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which phone or address each customer, courier and store had from when to when."""
     return insights.dimension_history(_raw(spark, folder))
+
+
+def order_contacts_as_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with the customer phone and store address that held when it was placed."""
+    raw = _raw(spark, folder)
+    return contacts.contacts_as_ordered(normalize.extract_orders(raw), insights.dimension_history(raw))
+
+
+def respelled_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of delivery addresses that are probably different spellings of one place."""
+    return contacts.respelled_addresses(_raw(spark, folder))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from parcelmart import schemas
 from parcelmart.functions.columns import ts_literal
-from parcelmart.operators import insights, keys, marts, merge, normalize, privacy, quality, reports
+from parcelmart.operators import insights, keys, marts, merge, normalize, privacy, quality, reports, store_reports
 from parcelmart.session import work_dir
 from parcelmart.sources import monthly, tables
 from parcelmart.sources.extract import (
@@ -292,6 +292,17 @@ def customer_retention_monthly(spark: SparkSession, folder: str, root: str | Non
     return insights.customer_retention_monthly(apply_delivery_updates(spark, folder, root=root))
 
 
+def unique_customers_by_period(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Estimated customers of every week, month and year, per store and overall.
+
+    The orders are read once, to store a summary for each store and day; all periods are answered
+    from the stored summaries."""
+    root = _root(spark, "unique_customers_by_period", root)
+    version = tables.fingerprint(spark, [table_path(folder, "wh_orders")], "customers")
+    path = tables.write_whole(store_reports.customer_sketches(read_warehouse(spark, folder).orders), f"{root}/customers/{version}")
+    return store_reports.unique_customers_by_period(spark.read.parquet(path))
+
+
 def replay_daily_loads(spark: SparkSession, folder: str, run_ts: datetime = schemas.DEFAULT_RUN_TS,
                        root: str | None = None) -> DataFrame:
     """The warehouse orders after merging the extract one creation day at a time, oldest

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelmart.operators import insights, marts, operations, reports
+from parcelmart.operators import couriers, insights, marts, operations, reports, store_reports
 from parcelmart.sources.extract import read_warehouse
 
 
@@ -193,3 +193,25 @@ def item_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of items customers order together, and how much more often than by chance."""
     return insights.items_bought_together(read_warehouse(spark, folder).order_items)
+
+
+def courier_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Couriers' working shifts, from the orders they carried."""
+    return couriers.courier_shifts(read_warehouse(spark, folder).delivery_history)
+
+
+def courier_cash_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Money that each courier collected per day for orders paid on delivery."""
+    w = read_warehouse(spark, folder)
+    return couriers.courier_cash_due(w.orders, w.order_items, w.delivery_history)
+
+
+def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per category with subtotals per store and city and a grand total."""
+    w = read_warehouse(spark, folder)
+    return store_reports.sales_subtotals(w.order_items, w.items, w.orders, w.stores)
+
+
+def unusual_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a store's orders or revenue were far from those of its last four weeks."""
+    return store_reports.unusual_store_days(orders_daily(spark, folder))

@@ -10,6 +10,8 @@ the last committed micro-batch; nothing is lost or counted twice:
   store; ``max`` over a struct is idempotent, so a file seen twice changes
   nothing. Changed groups of each micro-batch are written to a folder named
   after the batch id, so a replayed batch overwrites itself.
+* Unsent orders keep the earliest time of each step of an order. These only ever get earlier, so the
+  least of all recorded changes is the current state, in whatever order rows and files arrive.
 * Daily counts are additive over *new distinct* order rows and *new distinct*
   (day, city, store, customer) pairs; each micro-batch writes its deltas to its
   own batch folder and the current result is their sum, which also updates
@@ -19,12 +21,13 @@ the last committed micro-batch; nothing is lost or counted twice:
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart import schemas
-from parcelmart.functions.columns import city_by_prefix
+from parcelmart.functions.columns import city_by_prefix, ts_literal
 from parcelmart.operators.normalize import SPLIT_ORDER_COLUMNS, ORDER_TIEBREAK, order_candidates
 from parcelmart.sources import tables
 
@@ -163,3 +166,21 @@ def current_order_status(spark: SparkSession, out_dir: str) -> DataFrame:
     return folded.select("order_id", *[
         (F.col(f"last.{c}") if c in schemas.STATUS_COLUMNS else F.col(f"first.{c}")).alias(c)
         for c in schemas.ORDERS_OUTPUT_COLUMNS[1:-1]])
+
+
+def unsent_orders(spark: SparkSession, pattern: str, out_dir: str, checkpoint: str, as_of: datetime, limit_minutes: int = 40) -> DataFrame:
+    """One row for each paid order that was neither sent nor canceled ``limit_minutes`` after payment.
+
+    An order's times are the earliest that any of its rows shows, so a payment that a later extract
+    no longer has still counts. ``alert_at`` is when the limit was over; later ones than ``as_of`` are
+    still open. An alert is withdrawn only if a row that arrives late shows that the order was sent in time."""
+    steps = ("paid_at", "delivery_started_at", "canceled_at", "store_id")
+    earliest = (extract_stream(spark, pattern).where(F.col("order_id").isNotNull())
+                .groupBy("order_id").agg(*[F.min(c).alias(c) for c in steps]))
+    _run(earliest.writeStream.outputMode("update")
+         .foreachBatch(_batch_writer(f"{out_dir}/changes", lambda b: b)).option("checkpointLocation", checkpoint))
+    orders = spark.read.parquet(f"{out_dir}/changes").groupBy("order_id").agg(*[F.min(c).alias(c) for c in steps])
+    late = lambda c: F.coalesce(F.col(c) > F.col("alert_at"), F.lit(True))
+    return (orders.withColumn("alert_at", F.col("paid_at") + F.make_dt_interval(mins=F.lit(limit_minutes)))
+            .where((F.col("alert_at") <= ts_literal(as_of)) & late("delivery_started_at") & late("canceled_at"))
+            .select("order_id", "store_id", "paid_at", "alert_at"))

@@ -158,10 +158,21 @@ def test_tokens_are_keyed_digests(spark):
     # Invented phone numbers.
     rows = spark.createDataFrame([("+7 900 000-00-00",), ("",), (None,)], "phone string")
     for secret in (b"one", b"a secret of more than sixty-four bytes, which the method shortens first"):
-        got = [r[0] for r in rows.select(privacy.keyed_token("phone", secret)).collect()]
+        got = [r[0] for r in rows.select(privacy.keyed_token(spark, secret)("phone")).collect()]
         assert got == [hmac.new(secret, p.encode(), hashlib.sha256).hexdigest() for p in ("+7 900 000-00-00", "")] + [None]
 
 
+def test_the_masking_secret_is_in_no_plan(spark, sf0001):
+    secret = b"made up for this test"
+    masked = privacy.mask_personal_data(read_extract(spark, sf0001), secret)
+    plan = masked._jdf.queryExecution().toString().lower()
+    padded = secret.ljust(64, b"\0")
+    assert "user_phone" in plan
+    for key in (secret, bytes(b ^ 0x36 for b in padded), bytes(b ^ 0x5C for b in padded)):
+        assert key.hex()[:40] not in plan and key.decode("latin-1")[:20].lower() not in plan
+    assert masked.where("length(user_phone) != 64").count() == 0
+
+
 def test_a_returning_value_starts_a_new_period(spark):
     # Invented addresses of one store, seen on two days.
     day = [datetime(2025, 1, d, h) for d, h in ((1, 9), (1, 10), (2, 9), (2, 10), (2, 11))]
