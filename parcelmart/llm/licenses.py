@@ -105,6 +105,10 @@ REWRITTEN = [
     # A tag may name several licences, and "+" stands for later versions.
     (r"[ \t]+(?:OR|AND)[ \t]+(?<=SPDX-License-Identifier:[^\n]{1,200})", "\nSPDX-License-Identifier: "),
     (r"(GPL-[0-9.]+)\+", "$1-or-later"),
+    # Whoever holds the copyright may be named here, also with a full stop as in "Inc.".
+    (r"(?i)\bneither[^a-z0-9]+the[^a-z0-9]+names?[^a-z0-9]+of\b(?s:.{1,200}?)\bnor[^a-z0-9]+the[^a-z0-9]+names?[^a-z0-9]+of"
+     r"[^a-z0-9]+(?:(?:its|their|the|any)[^a-z0-9]+)?contributors\b",
+     "Neither the name of the copyright holder nor the names of its contributors"),
     # Punctuation that ends no sentence.
     (r"(?i)(SPDX-License-Identifier):", "$1"),
     (r"(?i)(Software[^a-z0-9]+Foundation);", "$1,"),

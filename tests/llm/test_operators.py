@@ -226,11 +226,33 @@ def test_common_licences_tags_and_own_sentences_are_known(spark):
 
 def test_every_speaker_becomes_the_assistant_once(spark):
     said = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Yo"), (1, 2, "bob", "Yo"), (1, 3, None, "?"), (1, 70, "ann", None), (2, 0, "system", "x")]
-    rows = chat.rotate_perspectives(spark.createDataFrame(said, "conv_id long, turn long, speaker string, text string")).collect()
-    assert {(r.conv_id, r.perspective, r.part) for r in rows} == {(1, p, k) for p in ("ann", "bob") for k in (0, 1)}
-    ann = next(r for r in rows if r.perspective == "ann" and r.part == 0)
-    assert ann.text == "<|system|>Be kind.<|end|><|assistant|>Hi < |end|><|end|><|user:bob|>Yo<|end|><|user|>?<|end|>"
-    assert [ann.text[s.start:s.end] for s in ann.trained] == ["Hi < |end|><|end|>"]
+    table = spark.createDataFrame(said, "conv_id long, turn long, speaker string, text string")
+    rows = chat.rotate_perspectives(table).collect()
+    assert {(r.conv_id, r.perspective, r.part) for r in rows} == {(1, p, 0) for p in ("ann", "bob")}
+    ann = next(r for r in rows if r.perspective == "ann")
+    assert ann.text == "<|system|>Be kind.<|end|><|assistant|>Hi < |end|><|end|><|user:bob|>Yo<|end|><|user|>?<|end|><|assistant|><|end|>"
+    assert [ann.text[s.start:s.end] for s in ann.trained] == ["Hi < |end|><|end|>", "<|end|>"]
+    cut = chat.rotate_perspectives(table, turns_per_part=64).collect()
+    assert {(r.perspective, r.part) for r in cut} == {(p, k) for p in ("ann", "bob") for k in (0, 1)}
+    assert "".join(r.text for r in sorted(cut, key=lambda r: r.part) if r.perspective == "ann") == ann.text
+    assert chat.rotate_perspectives(table.limit(0)).count() == 0
+
+
+def test_messages_without_a_turn_number_come_in_bounded_sets(spark):
+    # Made-up messages: 1,000 different ones and one that was sent 5,000 times, none with a number.
+    said = spark.range(6000).selectExpr("1L conv_id", "cast(null as long) turn", "if(id % 2 = 0, 'ann', 'bob') speaker", "if(id < 1000, string(id), 'ping') text")
+    rows = [r for r in chat.rotate_perspectives(said).collect() if r.perspective == "ann"]
+    assert all(r.part < 0 for r in rows) and sum(r.turns for r in rows) == 6000
+    sizes = [r.text.count("<|end|>") for r in rows]
+    assert sum(sizes) == 1002 and max(sizes) <= 2 * chat.LOOSE
+
+
+@pytest.mark.parametrize("holder", ["Example Org", "Example Data, Inc.", "the University of\n * Nowhere"])
+def test_the_copyright_holder_may_be_named(spark, holder):
+    # Made-up holders.
+    text = ".\n".join(licenses.SENTENCES[x] for x in ("BsdGrant", "BsdSource", "BsdBinary", "BsdNoEndorsing")).replace("the copyright holder", holder)
+    found = licenses.scan(spark.createDataFrame([(1, text + ".")], "doc_id long, text string")).first()
+    assert found.licenses == ["BSD-3-Clause"] and found.unexplained == []
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
