@@ -13,6 +13,7 @@ mixes two.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
@@ -149,19 +150,19 @@ def _refresh_marts(spark: SparkSession, root: str, base: State, state: State, mo
         "orders_daily": marts.orders_daily(of("orders"), of("order_items"), of("delivery_history"), of("stores"), run_ts),
         "product_sales_daily": marts.product_sales_daily(of("order_items"), of("items"), of("orders"), of("stores"), run_ts),
     }
-    found = {}
-    for name, day in MARTS.items():
-        rows, current = monthly.with_part(built[name].drop("created_at"), day, monthly.DAY), base.tables.get(name, {})
-        old_days = [p for p in current if months is None or p[:7] in months]
-        old = monthly.read_parts(spark, f"{root}/{name}", current, old_days)
+    def refresh(name: str) -> monthly.Parts:
+        rows, current = monthly.with_part(built[name].drop("created_at"), MARTS[name], monthly.DAY), base.tables.get(name, {})
+        old = monthly.read_parts(spark, f"{root}/{name}", current, [p for p in current if months is None or p[:7] in months])
         days: list[str] = []
         if old is not None:
             rows, old = rows.checkpoint(), old.select(*rows.columns)
             changes = rows.exceptAll(old).unionByName(old.exceptAll(rows))
             days = [r[0] for r in changes.select("part").distinct().collect()]
             rows = rows.where(F.col("part").isin(days))
-        found[name] = monthly.write_parts(rows, f"{root}/{name}", version, current, replaced=days)
-    return found
+        return monthly.write_parts(rows, f"{root}/{name}", version, current, replaced=days)
+
+    with ThreadPoolExecutor(len(MARTS)) as pool:  # two Spark jobs at once
+        return dict(zip(MARTS, pool.map(refresh, MARTS)))
 
 
 def load_day(spark: SparkSession, folder: str, extract: str | DataFrame, run_ts: datetime, root: str,
