@@ -25,8 +25,12 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"  # how a model writes a space
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Chunks and pairs of pieces whose result a worker remembers; bounds its memory.
-REMEMBERED = 250_000
+#: Chunks whose result a worker remembers; bounds its memory.
+REMEMBERED = 800_000
+#: Places for remembered pairs of pieces, a power of two; a new pair takes the place of an older one.
+PAIRS = 1 << 21
+#: Characters of a chunk up to which all chunks are relaxed at once; few chunks are longer.
+TOGETHER = 48
 #: Characters indexed at once.
 INDEXED = 250_000
 UNKNOWN, START, NONE = -1, -2, -3
@@ -62,7 +66,7 @@ class Codec:
         self._byte = np.array(sorted(back, key=back.get))
         self._bytes = [bytes([back[k]]) if k in back else b"" if kind == kinds.CONTROL else p.replace(SPACE, " ").encode()
                        for k, (p, _, kind) in enumerate(model)]
-        self._fits: dict[int, bool] = {}
+        self._pairs, self._fits = np.full(PAIRS, -1, np.int64), np.zeros(PAIRS, bool)
         self._forget()
 
     def _forget(self) -> None:
@@ -81,20 +85,40 @@ class Codec:
             parts[i: i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _fits_after(self, pair: int) -> bool:
+        a, b = divmod(pair, len(self._text))
+        left = [self._text[a - 2]] if a >= 2 else []
+        return self._merged("".join([*left, self._text[b]])) == [*left, self._text[b]]
+
     def _fit(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether each piece can follow the one before it in an encoding."""
-        size = len(self._text)
-        pairs, at = np.unique((before + 2) * size + piece, return_inverse=True)
-        known, fits = self._fits, np.empty(len(pairs), bool)
-        if len(known) > REMEMBERED:
-            known.clear()
-        for k, pair in enumerate(pairs.tolist()):
-            if (fit := known.get(pair)) is None:
-                a, b = divmod(pair, size)
-                left = [self._text[a - 2]] if a >= 2 else []
-                fit = known[pair] = self._merged("".join([*left, self._text[b]])) == [*left, self._text[b]]
-            fits[k] = fit
-        return fits[at]
+        pairs = (before + 2) * len(self._text) + piece
+        place = (pairs * 0x9E3779B97F4A7C1) >> 20 & (PAIRS - 1)
+        fits, new = self._fits[place], np.flatnonzero(self._pairs[place] != pairs)
+        if len(new):
+            pairs, first, at = np.unique(pairs[new], return_index=True, return_inverse=True)
+            found = np.fromiter(map(self._fits_after, pairs.tolist()), bool, len(pairs))
+            fits[new], place = found[at], place[new][first]
+            self._pairs[place], self._fits[place] = pairs, found
+        return fits
+
+    def _relax_rest(self, begin: np.ndarray, end: np.ndarray, piece: np.ndarray, last: np.ndarray, came: np.ndarray) -> None:
+        """Relax the edges of long chunks one by one, as there are too few to take many at once."""
+        known: dict[int, bool] = {}
+        reached, size = {}, len(self._text)
+        for a, b, p in zip(begin.tolist(), end.tolist(), piece.tolist()):
+            if (before := reached.get(a)) is None:
+                before = reached[a] = int(last[a])
+            if before == NONE:
+                continue
+            if p != UNKNOWN:
+                pair = ((START if before == UNKNOWN else before) + 2) * size + p
+                if (fits := known.get(pair)) is None:
+                    fits = known[pair] = self._fits_after(pair)
+                if not fits:
+                    continue
+            reached[b] = last[b] = p
+            came[b] = a
 
     def _learn(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all chunks in a row, and how many belong to each, from one index over all."""
@@ -117,7 +141,9 @@ class Codec:
         inside = begin + self._lengths[which] <= chunk_end[begin]
         which, begin = which[inside], begin[inside]
         # Characters without a piece of their own lead on as unknown ones.
-        alone = np.setdiff1d(np.arange(len(text)), begin[self._lengths[which] == 1])
+        without = np.ones(len(text), bool)
+        without[begin[self._lengths[which] == 1]] = False
+        alone = np.flatnonzero(without)
         begin = np.concatenate([begin, alone])
         piece = np.concatenate([self._ids[which], np.full(len(alone), UNKNOWN)])
         end = begin + np.concatenate([self._lengths[which], np.ones(len(alone), np.int64)])
@@ -131,20 +157,28 @@ class Codec:
         last, came = np.full(len(text) + len(chunks), NONE), np.zeros(len(text) + len(chunks), np.int64)
         last[start + np.arange(len(chunks))] = START
         cuts = np.flatnonzero(np.diff(offset)) + 1
+        many = int(np.searchsorted(offset, TOGETHER))
         for a, b in zip([0, *cuts], [*cuts, len(offset)]):
+            if a >= many:
+                break
             before, p = last[begin[a:b]], piece[a:b]
             ok = before != NONE
             known = ok & (p != UNKNOWN)
             # Nothing merges across an unknown character.
             ok[known] = self._fit(np.where(before[known] == UNKNOWN, START, before[known]), p[known])
             last[end[a:b][ok]], came[end[a:b][ok]] = p[ok], begin[a:b][ok]
+        self._relax_rest(begin[many:], end[many:], piece[many:], last, came)
 
         # Back from the end of every chunk at once, along the edges taken.
         first, at, path = start + np.arange(len(chunks)), start + size + np.arange(len(chunks)), np.zeros(len(last), bool)
-        while len(at):
+        while len(at) > 8:
             path[at] = True
             at = came[at]
             at = at[last[at] != START]
+        for k in at.tolist():  # the few longest chunks
+            while last[k] != START:
+                path[k] = True
+                k = came[k]
         places = np.flatnonzero(path)
         ids, owner = last[places], np.searchsorted(first, places, "right") - 1
         unknown = ids == UNKNOWN

@@ -138,6 +138,15 @@ def test_pieces_match_the_library_and_decode_back(spark, tokenizers):
         assert r.name == "clash"
 
 
+def test_long_unbroken_texts_match_the_library(spark, tokenizers):
+    r = random.Random(8)
+    texts = ["".join(r.choice("abcdefgh(){};=.") for _ in range(60_000)), "".join(chr(r.randrange(0x4E00, 0x5200)) for _ in range(5_000)),
+             "ab" * 3000 + "é" * 70 + "=x" * 900 + "😀\0" * 60]
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    library, docs = SentencePieceProcessor(model_file=path), spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.pieces for r in pieces.encode(docs, path).collect()} == {k: library.encode(t) for k, t in enumerate(texts)}
+
+
 def test_quality_scores_separate_held_out_texts(spark):
     rows = [(k, words(k, 40) + (" !!" * 10 if k % 3 == 0 else ""), int(k % 3 != 0)) for k in range(300)]
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
