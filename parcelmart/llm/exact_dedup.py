@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelmart.llm.names import unused
 from parcelmart.session import checkpoint_dir
 
 #: White space that is not already a single space.
@@ -100,9 +101,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The given rows, all columns as they are, with one row left of each group of equal texts."""
     found = exact_duplicates(docs, id_col, text_col).checkpoint()
     gone = found.where(~F.col("kept")).select(F.col("doc_id").alias("_gone_id"), F.col("text_sha256").alias("_gone_text"))
-    keyed = docs.withColumn("_text_key", F.sha2(normalised_bytes(F.col(text_col)), 256))
-    left = keyed.join(gone, keyed[id_col].eqNullSafe(gone["_gone_id"]) & (keyed["_text_key"] == gone["_gone_text"]),
+    key = unused(docs, "text_key")
+    keyed = docs.withColumn(key, F.sha2(normalised_bytes(F.col(text_col)), 256))
+    left = keyed.join(gone, keyed[id_col].eqNullSafe(gone["_gone_id"]) & (keyed[key] == gone["_gone_text"]),
                       "left_anti")
     if not found.where("rows > 1").isEmpty():
-        left = left.dropDuplicates([id_col, "_text_key"])
-    return left.drop("_text_key")
+        left = left.dropDuplicates([id_col, key])
+    return left.drop(key)

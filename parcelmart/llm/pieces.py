@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from parcelmart.llm.names import unused
+
 SPACE = "▁"  # how a model writes a space
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Chunks whose result a worker remembers; bounds its memory.
@@ -243,7 +245,7 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", into: str =
         for b in batches:
             for at in range(0, b.num_rows, 1000):
                 part = b.slice(at, 1000)
-                texts = part.column("_text").to_pylist()
+                texts = part.column(text).to_pylist()
                 ids, count = codec.encode(texts)
                 ends = np.r_[0, np.cumsum(count)]
                 same = [codec.decode(ids[a:b]) == (t or "") for t, a, b in zip(texts, ends, ends[1:])]
@@ -251,8 +253,9 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", into: str =
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pieces, pa.array(same, pa.bool_())],
                                                  [*part.schema.names[:-1], into, "restored"])
 
-    source = docs.withColumn("_text", F.col(text_col)).drop(into, "restored")
-    return source.mapInArrow(of, source.drop("_text").schema.add(into, ArrayType(IntegerType())).add("restored", BooleanType()))
+    text = unused(docs, "given_text")
+    source = docs.withColumn(text, F.col(text_col)).drop(into, "restored")
+    return source.mapInArrow(of, source.drop(text).schema.add(into, ArrayType(IntegerType())).add("restored", BooleanType()))
 
 
 def decode(encoded: DataFrame, model_file: str, pieces_col: str = "pieces", into: str = "decoded") -> DataFrame:
@@ -262,10 +265,11 @@ def decode(encoded: DataFrame, model_file: str, pieces_col: str = "pieces", into
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for b in batches:
-            lists = b.column("_pieces")
+            lists = b.column(given)
             texts = [codec.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in lists]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(texts, pa.string())], [*b.schema.names[:-1], into])
 
-    source = encoded.withColumn("_pieces", F.col(pieces_col))
+    given = unused(encoded, "given_pieces")
+    source = encoded.withColumn(given, F.col(pieces_col))
     source = source.drop(into)
-    return source.mapInArrow(of, source.drop("_pieces").schema.add(into, StringType()))
+    return source.mapInArrow(of, source.drop(given).schema.add(into, StringType()))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelmart.llm.components import connected_components
+from parcelmart.llm.names import unused
 from parcelmart.session import checkpoint_dir
 
 BITS, BLOCK = 64, 8
@@ -284,13 +285,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     """The given rows, all columns as they are, with one row left of each group of near duplicates: that
     with the smallest id, null ids last. Rows are told apart by id and text together, so an id may
     stand on several texts or be missing; rows that repeat both stay or go together."""
-    keyed = docs.withColumn("_text_key", F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)))
-    groups = (near_duplicates(keyed, shingle_words, max_bits, "_text_key", text_col)
+    key = unused(docs, "text_key")
+    keyed = docs.withColumn(key, F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)))
+    groups = (near_duplicates(keyed, shingle_words, max_bits, key, text_col)
               .select(F.col("doc_id").alias("_gone_text"), F.col("component_id").alias("group")).distinct().checkpoint())
-    rows = (keyed.select(F.col(id_col).alias("_gone_id"), F.col("_text_key").alias("_gone_text")).distinct()
+    rows = (keyed.select(F.col(id_col).alias("_gone_id"), F.col(key).alias("_gone_text")).distinct()
             .join(groups, "_gone_text").withColumn("row", F.struct(F.col("_gone_id").isNull().alias("last"), "_gone_id", "_gone_text")).checkpoint())
     # Aggregated beforehand, so that the join can split a group with very many members.
     first = rows.groupBy("group").agg(F.min("row").alias("first")).checkpoint()
     gone = rows.join(first, "group").where(F.col("row") != F.col("first")).select("_gone_id", "_gone_text")
-    return keyed.join(gone, keyed[id_col].eqNullSafe(gone["_gone_id"]) & (keyed["_text_key"] == gone["_gone_text"]),
-                      "left_anti").drop("_text_key")
+    return keyed.join(gone, keyed[id_col].eqNullSafe(gone["_gone_id"]) & (keyed[key] == gone["_gone_text"]),
+                      "left_anti").drop(key)
