@@ -187,6 +187,50 @@ def test_copies_edited_near_their_ends_or_with_added_words_are_found(spark):
     assert found == {0: (0.87, 54), 1: (0.87, 57)}
 
 
+def brute_similarity(item, text):
+    """Share of the item's words that agree in the best alignment with any part of the text."""
+    row = [(0, 0)] * (len(text) + 1)
+    for word in item:
+        new = [(row[0][0] - 1, row[0][1])]
+        for k, other in enumerate(text):
+            right = (row[k][0] + 5, row[k][1] + 1) if word == other else (row[k][0] - 1, row[k][1])
+            new.append(max(right, (row[k + 1][0] - 1, row[k + 1][1]), (new[-1][0] - 1, new[-1][1])))
+        row = new
+    return max(row)[1] / len(item)
+
+
+@pytest.mark.parametrize("rare", [0, 1e-3, 1])
+def test_edited_copies_match_brute_force(spark, rare):
+    # Made-up texts of few different words, so that common triples occur by chance too.
+    r = random.Random(12)
+    known = words(80, 150).split()
+    items = [r.choices(known, k=r.randint(15, 40)) for _ in range(12)]
+    texts = []
+    for k in range(90):
+        copy = items[k % 12].copy()
+        for at in r.sample(range(len(copy)), int(len(copy) * (k % 4) / 10)):
+            copy[at] = f"changed{k}"
+        for _ in range(len(copy) // 2 if k % 5 == 0 else 0):
+            copy.insert(r.randrange(len(copy)), r.choice(known))
+        texts.append(r.choices(known, k=30) + copy + r.choices(known, k=30))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = {(f.doc_id, f.item_id) for f in decontamination.contaminated(docs, bench, rare=rare).collect()}
+    assert found == {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if brute_similarity(item, t) >= 0.8 - 1e-9}
+    assert len(found) > 60
+
+
+def test_columns_named_like_helpers_are_kept(spark, tokenizers):
+    names = ["text_key", "given_text", "given_pieces", "_text_key", "_text", "_pieces", "_gone_id", "_gone_text", "_leak"]
+    docs = documents(spark).select("doc_id", "text", *[F.lit(n).alias(n) for n in names])
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    bench = spark.createDataFrame([(1, words(99, 20))], "item_id long, text string")
+    for found in (exact_dedup.drop_exact_duplicates(docs), simhash.drop_near_duplicates(docs), decontamination.drop_contaminated(docs, bench),
+                  pieces.decode(pieces.encode(docs, path), path)):
+        assert set(docs.columns) <= set(found.columns)
+        assert all(r[n] == n for r in found.collect() for n in names)
+
+
 def test_licences_follow_their_rules_in_order(spark):
     bsd = [licenses.SENTENCES[x] for x in ("BsdGrant", "BsdSource", "BsdBinary", "BsdNoEndorsing")]
     texts = ["no such thing", None, "", "Foo bar\nReleased under the MIT License.\nmore", ".\n".join(bsd) + ".", ".\n".join(bsd[:3]) + ".",
