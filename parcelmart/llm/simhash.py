@@ -34,6 +34,10 @@ BITS, BLOCK = 64, 8
 PAIRS_AT_ONCE = 2_000_000
 #: Keys with more fingerprints than this are searched by absorption instead of pair by pair.
 CROWDED = 2_000
+#: Keys with more fingerprints than this are dealt out to several tasks.
+LARGE = 20_000
+#: Comparisons in memory that take as long as one more row to shuffle and sort.
+ROW_COST = 100
 
 
 def fingerprint(body: bytes, shingle_words: int) -> int:
@@ -135,7 +139,7 @@ def _distances(fps: DataFrame, blocks: list[list[int]]) -> list[np.ndarray]:
 def choose_parts(blocks: list[list[int]], distances: list[np.ndarray], rows: int,
                  max_bits: int) -> list[tuple[list[int], int]]:
     """Parts with their thresholds, as (bits, differing bits allowed), of the least expected cost:
-    one unit for every probe and every candidate. Parts without a threshold are left out."""
+    one unit for every candidate and ``ROW_COST`` for every probe. Parts without a threshold are left out."""
     best: tuple[float, list[tuple[list[int], int]]] = (float("inf"), [])
     for count in range(1, len(blocks) + 1):
         groups = [g.tolist() for g in np.array_split(np.arange(len(blocks)), count)]
@@ -149,7 +153,7 @@ def choose_parts(blocks: list[list[int]], distances: list[np.ndarray], rows: int
             for used, (cost, parts) in cheapest.items():
                 for t in range(min(max_bits - used, len(bits)) + 1):
                     probes = sum(comb(len(bits), d) for d in range(t + 1))
-                    total = cost + rows * probes + rows * rows / 2 * share[: t + 1].sum()
+                    total = cost + ROW_COST * rows * probes + rows * rows / 2 * share[: t + 1].sum()
                     if total < after.get(used + t + 1, (float("inf"),))[0]:
                         after[used + t + 1] = (total, [*parts, (bits, t)])
             cheapest = after
@@ -218,17 +222,20 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     blocks = correlated_blocks(distinct)
     parts = choose_parts(blocks, _distances(distinct, blocks), distinct.count(), max_bits)
 
-    def filed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            fps = batch["fp"].to_numpy()
-            for k, (bits, t) in enumerate(parts):
-                value = _take(fps, bits)
-                yield pd.DataFrame({"part": k, "key": value.view(np.int64), "probe": False, "fp": fps})
-                for d in range(1, t + 1):
-                    for flip in combinations(range(len(bits)), d):
-                        near = value ^ np.uint64(sum(1 << x for x in flip))
-                        once = near < value  # the other one of the pair need not probe
-                        yield pd.DataFrame({"part": k, "key": near[once].view(np.int64), "probe": True, "fp": fps[once]})
+    def entries(probing: bool) -> DataFrame:
+        def filed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                fps = batch["fp"].to_numpy()
+                for k, (bits, t) in enumerate(parts):
+                    value = _take(fps, bits)
+                    yield pd.DataFrame({"part": k, "key": value.view(np.int64), "probe": False, "fp": fps})
+                    for d in range(1, t + 1 if probing else 1):
+                        for flip in combinations(range(len(bits)), d):
+                            near = value ^ np.uint64(sum(1 << x for x in flip))
+                            once = near < value  # the other one of the pair need not probe
+                            yield pd.DataFrame({"part": k, "key": near[once].view(np.int64), "probe": True, "fp": fps[once]})
+
+        return distinct.select("fp").mapInPandas(filed, "part long, key long, probe boolean, fp long")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -255,11 +262,26 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
             a, b = more(pd.concat(held, ignore_index=True))
         yield pd.DataFrame({"a": a, "b": b})
 
-    entries = distinct.select("fp").mapInPandas(filed, "part int, key long, probe boolean, fp long")
-    return (entries.repartition("part", "key").sortWithinPartitions("part", "key", "probe")
+    rows = entries(probing=True)
+    large = (entries(probing=False).groupBy("part", "key").agg(F.ceil(F.count(F.lit(1)) / LARGE).alias("shares"))
+             .where("shares > 1").checkpoint())
+    if not large.isEmpty():
+        rows = _dealt_out(rows, large, len(parts))
+    return (rows.repartition("part", "key").sortWithinPartitions("part", "key", "probe")
             .mapInPandas(compared, "a long, b long").where("a != b"))
 
 
+def _dealt_out(rows: DataFrame, large: DataFrame, parts: int) -> DataFrame:
+    """The rows of large keys in shares by fingerprint, every two shares together as a part of their own,
+    so that all pairs still meet but no task holds more than two shares."""
+    shares = F.coalesce("shares", F.lit(1))
+    own = F.pmod(F.xxhash64("fp"), shares)
+    others = F.sequence(F.lit(0).cast("long"), shares - 1)
+    two = F.transform(others, lambda other: F.least(own, other) * shares + F.greatest(own, other))
+    return (rows.join(large, ["part", "key"], "left").withColumn("two", F.explode(two))
+            .select((F.col("part") + parts * F.col("two")).alias("part"), "key", "probe", "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the

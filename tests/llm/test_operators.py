@@ -6,6 +6,7 @@ import random
 import re
 import textwrap
 from datetime import datetime
+from math import comb
 
 import numpy as np
 import pytest
@@ -85,9 +86,10 @@ def test_near_duplicates_match_brute_force(spark):
     assert found == {i: (f"{fps[i]:016x}", want[i]) for i in fps}
 
 
-@pytest.mark.parametrize("crowded", [2_000, 5])
-def test_links_connect_all_close_fingerprints(spark, monkeypatch, crowded):
+@pytest.mark.parametrize("crowded, large", [(2_000, 20_000), (5, 20_000), (2_000, 4), (5, 4)])
+def test_links_connect_all_close_fingerprints(spark, monkeypatch, crowded, large):
     monkeypatch.setattr(simhash, "CROWDED", crowded)
+    monkeypatch.setattr(simhash, "LARGE", large)
     r = random.Random(4)
     centres = [r.getrandbits(64) for _ in range(6)]
     values = {c ^ sum(1 << r.randrange(64) for _ in range(r.randint(0, 5))) & (2**64 - 1) for c in centres for _ in range(12)}
@@ -106,9 +108,11 @@ def test_links_connect_all_close_fingerprints(spark, monkeypatch, crowded):
 def test_thresholds_cover_every_split_of_the_bits():
     blocks = [list(range(k * 8, k * 8 + 8)) for k in range(8)]
     flat = [np.array([1, 8, 28, 56, 70, 56, 28, 8, 1]) / 256] * 8
-    for rows in (10, 10**6, 10**10):
+    for rows in (10, 10**6, 10**9):
         parts = simhash.choose_parts(blocks, flat, rows, 4)
         assert sum(t + 1 for _, t in parts) == 5
+        # Filed once per part and, of each two neighbours, probed by one.
+        assert sum(1 + sum(comb(len(bits), d) for d in range(1, t + 1)) / 2 for bits, t in parts) <= 30
 
 
 def test_shards_are_contiguous_and_balanced(spark):
