@@ -57,7 +57,7 @@ def _encoded(categorical: list[str], numeric: list[str]) -> list:
     return stages
 
 
-def _split_by_time(labelled: DataFrame, train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
+def split_by_time(labelled: DataFrame, train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Earlier orders to learn from and later ones to test on."""
     cut = labelled.agg(F.percentile_approx(F.unix_micros(F.col("created_at").cast("timestamp")), train_share)).first()[0]
     earlier = F.unix_micros(F.col("created_at").cast("timestamp")) <= F.lit(cut)
@@ -82,7 +82,7 @@ def cancellation_risk(history_orders: DataFrame, history_lines: DataFrame, recen
                 .where(F.col("created_at").isNotNull()
                        & (F.col("delivered_at").isNotNull() | F.col("canceled_at").isNotNull()))
                 .withColumn("label", flag(F.col("delivered_at").isNull()).cast("double")))
-    train, test = _split_by_time(labelled)
+    train, test = split_by_time(labelled)
     # Replacements happen later, while the order is packed.
     numeric = [c for c in _NUMERIC if c != "replaced_lines"] + ["prepaid_unpaid"]
     model = Pipeline(stages=_encoded(["payment"], numeric) + [
@@ -123,7 +123,7 @@ def delivery_duration(orders: DataFrame, order_items: DataFrame, delivery_histor
     feats = _order_features(orders, order_items).withColumn("wait", minutes_between("created_at", "delivery_started_at"))
     delivered = (feats.where(F.col("delivered_at") >= F.col("created_at"))
                  .withColumn("label", minutes_between("created_at", "delivered_at")))
-    train, test = _split_by_time(delivered)
+    train, test = split_by_time(delivered)
     speed = _courier_speed(delivery_history, train)
     mean, mean_wait = train.agg(F.avg("label"), F.avg("wait")).first()
     typical = {"courier_avg": float(mean or 0), "wait": float(mean_wait or 0), "courier_orders": 0.0, "couriers": 0.0}

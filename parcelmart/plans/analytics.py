@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.operators import approx, graph, marts, models, normalize, store_reports
+from parcelmart.operators import approx, graph, marts, models, normalize, recommend, store_reports
 from parcelmart.operators.operations import delivery_minutes
 from parcelmart.sources.extract import read_extract, read_warehouse
 
@@ -71,3 +71,9 @@ def item_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     daily = marts.product_sales_daily(w.order_items, w.items, w.orders, w.stores)
     return models.weekly_demand_forecast(daily)
 
+
+
+def recommend_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten items for every customer that they have not bought yet but probably would."""
+    w = read_warehouse(spark, folder)
+    return recommend.recommend_items(w.orders, w.order_items, w.items)
