@@ -341,6 +341,10 @@ def test_empty_tables_give_empty_results(spark, tokenizers):
                   token_counts.token_counts(docs, os.path.join(tokenizers, "byte_bpe_50k.json"))):
         assert found.count() == 0
     assert decontamination.contaminated(documents(spark), none).count() == 0
+    records = spark.createDataFrame([], "record_id long, url string, captured_at timestamp, kind string, headers map<string,string>, body string")
+    assert revisits.resolve_revisits(records).count() == 0
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, label int")
+    assert docs.select(quality.scorer(spark, quality.train(docs, labels))("text")).count() == 0
 
 
 def test_pipeline_keeps_the_columns_and_the_good_distinct_texts(spark, tmp_path):
