@@ -37,15 +37,15 @@ def suggestions(bought: DataFrame, k: int, rank: int, seed: int = 7) -> DataFram
 
     A customer with n purchases can find at most n of them among their best k + n items, so asking for
     that many always leaves k new ones while the catalogue lasts. Output: user_id, item_id, score, place."""
-    users = keys.assign_surrogate_key(bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user", ["user_id"])
-    items = keys.assign_surrogate_key(bought.select("item_id").distinct(), "item", ["item_id"])
+    users = keys.assign_surrogate_key(bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user", ["user_id"]).checkpoint()
+    items = keys.assign_surrogate_key(bought.select("item_id").distinct(), "item", ["item_id"]).checkpoint()
     rated = (bought.join(users, "user_id").join(items, "item_id")
              .select(F.col("user").cast("int"), F.col("item").cast("int"), F.col("times").cast("float"))).checkpoint()
     most = users.agg(F.max("n")).first()[0]
     if most is None:
         return bought.select("user_id", "item_id", F.lit(0.0).alias("score"), F.lit(0).alias("place"))
     model = ALS(rank=rank, maxIter=8, regParam=0.5, alpha=2.0, implicitPrefs=True, userCol="user", itemCol="item",
-                ratingCol="times", seed=seed).fit(rated)
+                ratingCol="times", checkpointInterval=4, seed=seed).fit(rated)
     found, below, bound = None, 0, GROUP_GROWTH
     while below < most:
         group = users.where((F.col("n") > below) & (F.col("n") <= bound)).select(F.col("user").cast("int"))
@@ -55,7 +55,7 @@ def suggestions(bought: DataFrame, k: int, rank: int, seed: int = 7) -> DataFram
     place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("rating"), "item"))
     return (found.join(rated, ["user", "item"], "left_anti").withColumn("place", place).where(F.col("place") <= k)
             .join(users, "user").join(items, "item")
-            .select("user_id", "item_id", F.col("rating").cast("double").alias("score"), "place"))
+            .select("user_id", "item_id", F.col("rating").cast("double").alias("score"), "place").checkpoint())
 
 
 def _popular_suggestions(customers: DataFrame, bought: DataFrame, k: int) -> DataFrame:
