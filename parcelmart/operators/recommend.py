@@ -80,7 +80,8 @@ def recommend_items(orders: DataFrame, order_items: DataFrame, items: DataFrame,
     customer who has bought nearly everything gets fewer than ``k``.
     Output: user_id, place, item_id, item_title, score, and how well the method did on those latest
     orders: holdout_recall is the share of first-time purchases that it had suggested, popular_recall
-    the same for suggesting the most bought items to everybody."""
+    the same for suggesting the most bought items to everybody, bought before or not. The number of
+    tastes is chosen on the same orders, so holdout_recall is slightly optimistic."""
     checkpoint_dir(orders.sparkSession)
     earlier, later = (purchases(part, order_items).checkpoint() for part in split_by_time(orders.where(F.col("canceled_at").isNull())))
     new = later.join(earlier, ["user_id", "item_id"], "left_anti").join(earlier.select("user_id").distinct(), "user_id").checkpoint()
