@@ -38,22 +38,25 @@ def respelled_addresses(raw: DataFrame, least: float = 0.8) -> DataFrame:
     Texts match if they hold the same numbers in the same order and share at least ``least`` of their
     pieces of three characters, case and punctuation aside. Candidates come from MinHash bands within
     equal numbers, so a few pairs near the limit can be missed; each returned pair is checked. Texts
-    that differ in case or punctuation only are compared as one and paired at the end."""
+    that differ in case or punctuation only are compared as one and paired at the end.
+
+    All bands come from one expression over their numbers. Written out one by one, they would make a plan
+    that takes the driver longer, and more memory, than the texts themselves."""
     counted = (raw.where("address_text IS NOT NULL").groupBy("address_text").agg(F.count_distinct("order_id").alias("orders")))
     plain = F.trim(F.regexp_replace(F.lower("address_text"), r"[^\p{L}\p{N}]+", " "))
     spelled = counted.withColumn("plain", plain).where(F.length("plain") >= 3).checkpoint()
-    texts = (spelled.select("plain").distinct()
-             .withColumn("pieces", F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("plain") - 2), lambda k: F.substring("plain", k, F.lit(3)))))
-             .withColumn("numbers", F.array_join(F.regexp_extract_all("plain", F.lit("([0-9]+)")), " ")))
-    smallest = lambda seed: F.array_min(F.transform("pieces", lambda p: F.xxhash64(p, F.lit(seed))))
-    signed = texts.withColumn("band", F.explode(F.array(*[
-        F.xxhash64(F.lit(b), F.col("numbers"), *[smallest(b * ROWS + r) for r in range(ROWS)]) for b in range(BANDS)]))).checkpoint()
-    one = signed.select("band", F.col("plain").alias("a"), F.col("pieces").alias("a_pieces"), F.col("numbers").alias("a_numbers"))
-    other = signed.select("band", F.col("plain").alias("b"), F.col("pieces").alias("b_pieces"), F.col("numbers").alias("b_numbers"))
-    both = F.size(F.array_intersect("a_pieces", "b_pieces"))
-    similar = (one.join(other, "band").where("a < b AND a_numbers = b_numbers")
-               .withColumn("similarity", both / (F.size("a_pieces") + F.size("b_pieces") - both))
-               .where(F.col("similarity") >= least).select("a", "b", "similarity").distinct())
+    pieces = lambda c: F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(c) - 2), lambda k: F.substring(c, k, F.lit(3))))
+    numbers = lambda c: F.array_join(F.regexp_extract_all(c, F.lit("([0-9]+)")), " ")
+    texts = spelled.select("plain").distinct().withColumn("pieces", pieces("plain")).withColumn("numbers", numbers("plain"))
+    smallest = lambda seed: F.array_min(F.transform("pieces", lambda p: F.xxhash64(p, seed)))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, "numbers", *[smallest(b * ROWS + r) for r in range(ROWS)]))
+    signed = texts.select("plain", F.explode(bands).alias("band")).checkpoint()
+    met = (signed.withColumnRenamed("plain", "a").join(signed.withColumnRenamed("plain", "b"), "band")
+           .where("a < b").select("a", "b").distinct())
+    both = lambda p: F.size(F.array_intersect(p.a, p.b))
+    sides = F.array(F.struct(pieces("a").alias("a"), pieces("b").alias("b")))  # named in a lambda, they are made once a pair
+    shared = F.transform(sides, lambda p: both(p) / (F.size(p.a) + F.size(p.b) - both(p)))[0]
+    similar = met.withColumn("similarity", shared).where((F.col("similarity") >= least) & (numbers("a") == numbers("b")))
     same = spelled.groupBy("plain").count().where("count > 1").select(F.col("plain").alias("a"), F.col("plain").alias("b"), F.lit(1.0).alias("similarity"))
     left = spelled.select(F.col("plain").alias("a"), F.col("address_text").alias("x"), F.col("orders").alias("x_orders"))
     right = spelled.select(F.col("plain").alias("b"), F.col("address_text").alias("y"), F.col("orders").alias("y_orders"))

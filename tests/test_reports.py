@@ -69,6 +69,13 @@ def test_respelled_addresses_are_found_and_right(spark, sf0001):
         assert (r.orders, r.other_orders) == (orders[r.address], orders[r.other_address])
 
 
+def test_stored_address_bands_hold_texts_alone(spark):
+    texts = spark.range(50).select(F.col("id").alias("order_id"), F.concat(F.lit("Main Street "), "id").alias("address_text"))  # made up
+    plan = contacts.respelled_addresses(texts)._jdf.queryExecution().sparkPlan().toString()
+    stored = [line for line in plan.splitlines() if "ExistingRDD" in line]
+    assert any("band#" in line for line in stored) and not any("pieces#" in line for line in stored)
+
+
 def test_references_are_checked_in_one_reading_of_each_table(spark, sf0001):
     tables = read_warehouse(spark, sf0001).as_dict()
     report = quality.orphan_references(tables)
