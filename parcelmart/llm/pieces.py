@@ -50,6 +50,19 @@ def read_model(model_file: str) -> tuple[tuple[str, float, int], ...]:
     return tuple((p.piece, p.score, p.type) for p in model.pieces)
 
 
+def spelled(model: tuple[tuple[str, float, int], ...]) -> list[bytes]:
+    """The bytes that each piece stands for in a text."""
+    kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
+    return [bytes([int(p[3:5], 16)]) if kind == kinds.BYTE else b"" if kind == kinds.CONTROL else p.replace(SPACE, " ").encode()
+            for p, _, kind in model]
+
+
+def joined(ids: np.ndarray, of: list[bytes]) -> str:
+    """The text of piece ids, without the space that encoding puts in front."""
+    text = b"".join(map(of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    return text[1:] if text[:1] == " " else text
+
+
 class Codec:
     """Encodes and decodes with one model; remembers chunks it has met."""
 
@@ -66,8 +79,7 @@ class Codec:
         self._longest = int(self._lengths.max())
         back = {k: int(p[3:5], 16) for k, (p, _, kind) in enumerate(model) if kind == kinds.BYTE}
         self._byte = np.array(sorted(back, key=back.get))
-        self._bytes = [bytes([back[k]]) if k in back else b"" if kind == kinds.CONTROL else p.replace(SPACE, " ").encode()
-                       for k, (p, _, kind) in enumerate(model)]
+        self._bytes = spelled(model)
         self._pairs, self._fits = np.full(PAIRS, -1, np.int64), np.zeros(PAIRS, bool)
         self._forget()
 
@@ -224,8 +236,7 @@ class Codec:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding puts in front."""
-        text = b"".join(map(self._bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if text[:1] == " " else text
+        return joined(ids, self._bytes)
 
 
 @lru_cache(maxsize=1)
@@ -263,10 +274,10 @@ def decode(encoded: DataFrame, model_file: str, pieces_col: str = "pieces", into
     shared = encoded.sparkSession.sparkContext.broadcast(read_model(model_file))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
+        of_piece = spelled(shared.value)
         for b in batches:
             lists = b.column(given)
-            texts = [codec.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in lists]
+            texts = [joined(x.values.to_numpy(zero_copy_only=False), of_piece) if x.is_valid else "" for x in lists]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(texts, pa.string())], [*b.schema.names[:-1], into])
 
     given = unused(encoded, "given_pieces")

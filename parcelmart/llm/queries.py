@@ -70,11 +70,14 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Number and checksum of every document's pieces, and whether decoding restores the text."""
+    """Encode every document and decode it again: number and checksum of its pieces, whether the decoded
+    text is the given one, and that text's length and checksum."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    ids = _table(spark, folder, "documents").select("doc_id", "text")
-    return pieces.encode(ids, model).select(
-        "doc_id", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "restored")
+    encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return pieces.decode(encoded, model).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
+        F.length("decoded").cast("long").alias("decoded_chars"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def rotated_conversations(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from parcelmart.llm import (
-    chat, decontamination, exact_dedup, licenses, pieces, quality, revisits, sharding, simhash, token_counts,
+    chat, decontamination, exact_dedup, licenses, pieces, quality, queries, revisits, sharding, simhash, token_counts,
 )
 
 SCHEMA = "doc_id long, text string, lang string, component_id string, name string"
@@ -142,6 +142,13 @@ def test_pieces_match_the_library_and_decode_back(spark, tokenizers):
         assert r.name == "clash"
 
 
+def test_encoded_documents_are_decoded_again(spark, tokenizers, tmp_path):
+    documents(spark, ["two  words", "a▁b"]).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = {r.doc_id: (r.text or "").replace("▁", " ") for r in spark.read.parquet(f"{tmp_path}/documents.parquet").collect()}
+    found = {r.doc_id: (r.decoded_chars, r.decoded_sha256) for r in queries.encoded_documents(spark, str(tmp_path)).collect()}
+    assert found == {k: (len(t), hashlib.sha256(t.encode()).hexdigest()) for k, t in texts.items()}
+
+
 def test_long_unbroken_texts_match_the_library(spark, tokenizers):
     r = random.Random(8)
     texts = ["".join(r.choice("abcdefgh(){};=.") for _ in range(60_000)), "".join(chr(r.randrange(0x4E00, 0x5200)) for _ in range(5_000)),
