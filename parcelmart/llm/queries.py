@@ -26,7 +26,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Deal all documents into eight shards of nearly equal byte sizes."""
+    """Write all documents into eight shards of nearly equal byte sizes and list what each shard holds."""
     return sharding.byte_balanced_shards(_table(spark, folder, "documents"), shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -124,6 +124,15 @@ def test_shards_are_contiguous_and_balanced(spark):
     assert all([r.slot for r in rows if r.shard == k] == list(range(sum(r.shard == k for r in rows))) for k in range(5))
 
 
+def test_every_whole_document_lies_in_its_shard(spark, tmp_path):
+    docs = documents(spark, [words(k, 50) for k in range(200)] + ["twice"] * 40)
+    rows = sharding.byte_balanced_shards(docs, 4, folder=f"{tmp_path}/shards").collect()
+    stored = [(k, r) for k in range(4) for r in spark.read.parquet(f"{tmp_path}/shards/shard={k}").collect()]
+    assert sorted((r.doc_id, r.text or "", r.name) for _, r in stored) == sorted((r.doc_id, r.text or "", r.name) for r in docs.collect())
+    assert sorted((k, r.slot, r.doc_id) for k, r in stored) == sorted((r.shard, r.slot, r.doc_id) for r in rows)
+    assert sharding.byte_balanced_shards(docs.limit(0), 4).count() == 0
+
+
 def test_token_counts_match_the_tokenizer(spark, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     library, docs = Tokenizer.from_file(path), documents(spark, ["  x 's\n\n a\t\t1²", "՘ new"])
