@@ -247,6 +247,14 @@ def test_tsv_round_trip_keeps_awkward_text(spark, workdir):
     assert back == {i: (v if v != "" else None) for i, v in enumerate(values)}
 
 
+def test_no_text_file_is_larger_than_asked(spark, workdir):
+    from parcelmart.sources.text import write_tsv
+
+    write_tsv(spark.range(1000).coalesce(1), f"{workdir}/tsv", rows_per_file=300)
+    sizes = [r["count"] for r in spark.read.text(f"{workdir}/tsv").groupBy("_metadata.file_name").count().collect()]
+    assert sorted(sizes) == [100, 300, 300, 300]
+
+
 def test_cancellation_risk_tells_later_orders_apart(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     risk = analytics.cancellation_risk_model(spark, folder)
