@@ -28,7 +28,7 @@ from parcelmart.llm.names import unused
 SPACE = "▁"  # how a model writes a space
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Chunks whose result a worker remembers; bounds its memory.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 #: Places for remembered pairs of pieces, a power of two; a new pair takes the place of an older one.
 PAIRS = 1 << 21
 #: Characters of a chunk up to which all chunks are relaxed at once; few chunks are longer.
