@@ -40,8 +40,8 @@ def respelled_addresses(raw: DataFrame, least: float = 0.8) -> DataFrame:
     equal numbers, so a few pairs near the limit can be missed; each returned pair is checked. Texts
     that differ in case or punctuation only are compared as one and paired at the end.
 
-    All bands come from one expression over their numbers. Written out one by one, they would make a plan
-    that takes the driver longer, and more memory, than the texts themselves."""
+    All bands come from one expression over their numbers; written out one by one, they would make a plan
+    that takes the driver longer to prepare."""
     counted = (raw.where("address_text IS NOT NULL").groupBy("address_text").agg(F.count_distinct("order_id").alias("orders")))
     plain = F.trim(F.regexp_replace(F.lower("address_text"), r"[^\p{L}\p{N}]+", " "))
     spelled = counted.withColumn("plain", plain).where(F.length("plain") >= 3).checkpoint()
