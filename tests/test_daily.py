@@ -154,6 +154,18 @@ def test_readers_never_see_fewer_orders_when_a_merge_is_repeated(spark, sf0001,
     assert seen == []
 
 
+def test_orders_are_taken_from_an_extract_once_for_each_merge(spark, sf0001, workdir, monkeypatch):
+    plans, merge_months = [], jobs.merge_order_months
+
+    def watched(spark_, table_dir, months, batch, load_ts, version):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        return merge_months(spark_, table_dir, months, batch, load_ts, version)
+
+    monkeypatch.setattr(jobs, "merge_order_months", watched)
+    jobs.apply_delivery_updates(spark, sf0001, root=workdir)
+    assert len(plans) == 2 and not any("Aggregate" in plan for plan in plans)
+
+
 def test_tokens_are_keyed_digests(spark):
     # Invented phone numbers.
     rows = spark.createDataFrame([("+7 900 000-00-00",), ("",), (None,)], "phone string")
