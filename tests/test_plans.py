@@ -79,3 +79,9 @@ def test_forbidden_operator_names_are_the_ones_spark_prints(spark):
     assert "BroadcastNestedLoopJoin" in _plan(left.join(right, F.col("id") < F.col("j")))
     plus_one = F.udf(lambda x: x + 1, "long")  # a row-at-a-time Python function, made up for the test
     assert "BatchEvalPython" in _plan(left.select(plus_one("id")))
+
+
+def test_phones_addresses_and_titles_are_found_without_sorting_the_extract(spark, sf0001):
+    for name in ("extract_users", "extract_stores", "extract_items", "extract_drivers"):
+        lowest = [ln for ln in _plan(getattr(extract, name)(spark, sf0001)).splitlines() if "Aggregate(" in ln][-1]
+        assert "HashAggregate(" in lowest, f"{name} sorts the extract: {lowest.strip()[:80]}"
