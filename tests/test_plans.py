@@ -85,3 +85,9 @@ def test_phones_addresses_and_titles_are_found_without_sorting_the_extract(spark
     for name in ("extract_users", "extract_stores", "extract_items", "extract_drivers"):
         lowest = [ln for ln in _plan(getattr(extract, name)(spark, sf0001)).splitlines() if "Aggregate(" in ln][-1]
         assert "HashAggregate(" in lowest, f"{name} sorts the extract: {lowest.strip()[:80]}"
+
+
+def test_reference_check_keeps_few_counters_for_each_key(spark, sf0001):
+    plan = _plan(extract.orphan_references(spark, sf0001))
+    counted = next(ln for ln in plan.splitlines() if "Aggregate(keys=[parent" in ln)
+    assert 0 < counted.count("count(") <= 3  # the key itself, and the two tables that refer to it at most
