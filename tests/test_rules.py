@@ -94,6 +94,12 @@ def test_latest_order_row_and_defaults(spark):
     assert got[11].created_at_meta == datetime(2025, 3, 2)
 
 
+def test_the_latest_order_row_is_found_without_sorting_the_extract(spark):
+    plan = normalize.extract_orders(raw_rows(spark, []))._jdf.queryExecution().sparkPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert "HashAggregate(" in aggregates[-1]  # the one next to the extract; the others sort
+
+
 def test_order_lines_sum_and_round_half_up(spark):
     raw = raw_rows(spark, [
         {"order_id": 1, "item_id": 7, "item_quantity": 2, "item_price": Decimal("1.00"),
