@@ -183,6 +183,22 @@ def test_seller_flags_ties_and_lone_items(spark):
     assert total[(6, 1, 12)].is_monthly_worst_product == 1
 
 
+def test_an_order_counts_once_for_an_item_that_several_lines_name(spark):
+    lines = spark.createDataFrame(
+        [(1, 7, 2, 0, 10), (1, 7, 1, 1, 10), (1, 8, 1, None, 5), (2, 7, 1, 0, 10), (None, 7, 9, 0, 10)],
+        "order_id long, item_id long, item_quantity int, item_canceled_quantity int, price int") \
+        .withColumn("item_price", F.col("price").cast("decimal(10,2)")).withColumn("item_discount", F.lit(0).cast("decimal(5,2)")) \
+        .withColumn("item_replaced_id", F.lit(None).cast("long"))
+    orders = spark.createDataFrame([(1, 5, "A", T0), (2, 5, "A", T1), (2, 5, "A", T1)],  # the second one is given twice
+                                   "order_id long, store_id long, address_text string, created_at timestamp_ntz")
+    found = marts.daily_product_metrics(lines, orders)
+    assert {(r.item_id, r.total_ordered_quantity, r.orders_with_item, r.orders_with_canceled_items) for r in found.collect()} \
+        == {(7, 5, 2, 1), (8, 1, 1, 0)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    grouped = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "keys=[" in line]
+    assert grouped and not any("order_id" in keys for keys in grouped)  # no task remembers every order
+
+
 def test_cancel_rate_edges(spark):
     df = spark.createDataFrame([(0, 3), (2, 0), (4, 3), (1, 30), (None, 2)], "q bigint, c bigint")
     got = [r.rate for r in df.select(marts.cancel_rate(F.col("c"), F.col("q")).alias("rate")).collect()]
