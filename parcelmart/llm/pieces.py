@@ -28,13 +28,15 @@ from parcelmart.llm.names import unused
 SPACE = "▁"  # how a model writes a space
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Chunks whose result a worker remembers; bounds its memory.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
+#: Rows whose texts a worker handles at once; bounds its memory too.
+ROWS = 200
 #: Places for remembered pairs of pieces, a power of two; a new pair takes the place of an older one.
 PAIRS = 1 << 21
 #: Characters of a chunk up to which all chunks are relaxed at once; few chunks are longer.
 TOGETHER = 48
 #: Characters indexed at once.
-INDEXED = 250_000
+INDEXED = 60_000
 UNKNOWN, START, NONE = -1, -2, -3
 
 
@@ -81,9 +83,9 @@ class Codec:
         self._byte = np.array(sorted(back, key=back.get))
         self._bytes = spelled(model)
         self._pairs, self._fits = np.full(PAIRS, -1, np.int64), np.zeros(PAIRS, bool)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         #: Number of each chunk met; its piece ids lie together in one array.
         self._chunks: dict[str, int] = {}
         self._flat, self._count, self._first = np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64)
@@ -217,7 +219,7 @@ class Codec:
         split = [CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = set(chain.from_iterable(split)).difference(self._chunks)
         if len(self._chunks) + len(new) > REMEMBERED:
-            self._forget()
+            self.forget()
             new = set(chain.from_iterable(split))
         some, count = [], 0
         for c in sorted(new):
@@ -241,46 +243,51 @@ class Codec:
 
 @lru_cache(maxsize=1)
 def _codec(model: tuple) -> Codec:
-    """One per Python worker, so that later tasks profit from chunks already encoded."""
+    """One per Python worker, so that later tasks profit from pairs of pieces already tried."""
     return Codec(model)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS))
+
+
+def _with_pieces(batches: Iterator[pa.RecordBatch], model: tuple, into: str) -> Iterator[pa.RecordBatch]:
+    """The last column's texts replaced by their piece ids and whether these give the text back."""
+    codec = _codec(model)
+    for part in _slices(batches):
+        texts = part.columns[-1].to_pylist()
+        ids, count = codec.encode(texts)
+        ends = np.r_[0, np.cumsum(count)]
+        same = [codec.decode(ids[a:b]) == (t or "") for t, a, b in zip(texts, ends, ends[1:])]
+        pieces = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+        yield pa.RecordBatch.from_arrays([*part.columns[:-1], pieces, pa.array(same, pa.bool_())],
+                                         [*part.schema.names[:-1], into, "restored"])
+    codec.forget()  # Spark may give this worker another step's task next, and a new one to encoding
+
+
+def _with_texts(batches: Iterator[pa.RecordBatch], model: tuple, into: str) -> Iterator[pa.RecordBatch]:
+    """The last column's piece ids replaced by their text."""
+    of_piece = spelled(model)
+    for part in _slices(batches):
+        texts = [joined(x.values.to_numpy(zero_copy_only=False), of_piece) if x.is_valid else "" for x in part.columns[-1]]
+        yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], [*part.schema.names[:-1], into])
+
+
 def encode(docs: DataFrame, model_file: str, text_col: str = "text", into: str = "pieces") -> DataFrame:
     """The given rows with the piece ids of their text as ``into`` and, as ``restored``, whether
     decoding them gives the text back (both replace columns of that name). A null or empty text
     has no pieces. Only a text that itself holds the mark a model uses for spaces isn't restored."""
     shared = docs.sparkSession.sparkContext.broadcast(read_model(model_file))  # bounded by the vocabulary
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
-        for b in batches:
-            for at in range(0, b.num_rows, 1000):
-                part = b.slice(at, 1000)
-                texts = part.column(text).to_pylist()
-                ids, count = codec.encode(texts)
-                ends = np.r_[0, np.cumsum(count)]
-                same = [codec.decode(ids[a:b]) == (t or "") for t, a, b in zip(texts, ends, ends[1:])]
-                pieces = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pieces, pa.array(same, pa.bool_())],
-                                                 [*part.schema.names[:-1], into, "restored"])
-
     text = unused(docs, "given_text")
     source = docs.withColumn(text, F.col(text_col)).drop(into, "restored")
-    return source.mapInArrow(of, source.drop(text).schema.add(into, ArrayType(IntegerType())).add("restored", BooleanType()))
+    return source.mapInArrow(lambda batches: _with_pieces(batches, shared.value, into),
+                             source.drop(text).schema.add(into, ArrayType(IntegerType())).add("restored", BooleanType()))
 
 
 def decode(encoded: DataFrame, model_file: str, pieces_col: str = "pieces", into: str = "decoded") -> DataFrame:
     """The given rows with the text of their piece ids as ``into``; null ids decode to an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_model(model_file))
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_piece = spelled(shared.value)
-        for b in batches:
-            lists = b.column(given)
-            texts = [joined(x.values.to_numpy(zero_copy_only=False), of_piece) if x.is_valid else "" for x in lists]
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(texts, pa.string())], [*b.schema.names[:-1], into])
-
     given = unused(encoded, "given_pieces")
     source = encoded.withColumn(given, F.col(pieces_col))
     source = source.drop(into)
-    return source.mapInArrow(of, source.drop(given).schema.add(into, StringType()))
+    return source.mapInArrow(lambda batches: _with_texts(batches, shared.value, into), source.drop(given).schema.add(into, StringType()))

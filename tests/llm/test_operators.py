@@ -9,6 +9,7 @@ from datetime import datetime
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -140,6 +141,18 @@ def test_token_counts_match_the_tokenizer(spark, tokenizers):
     assert {r.doc_id: r.n_tokens for r in token_counts.token_counts(docs, path).collect()} == want
 
 
+def test_encoding_workers_handle_few_texts_at_once_and_keep_none(tokenizers):
+    model = pieces.read_model(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    texts = [None, ""] * 200 + [f"text number{k}" for k in range(600)]
+    given = pa.RecordBatch.from_pydict({"id": range(1000), "given": texts})
+    encoded = list(pieces._with_pieces(iter([given]), model, "pieces"))
+    assert not pieces._codec(model)._chunks
+    whole = pa.Table.from_batches(encoded).drop(["restored"]).combine_chunks().to_batches()
+    decoded = list(pieces._with_texts(iter(whole), model, "text"))
+    assert [t for b in decoded for t in b.column("text").to_pylist()] == [t or "" for t in texts]
+    assert max(b.num_rows for b in encoded + decoded) <= 200
+
+
 def test_pieces_match_the_library_and_decode_back(spark, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     library, docs = SentencePieceProcessor(model_file=path), documents(spark, [" " * 20 + "x", "=" * 70])
